@@ -155,3 +155,38 @@ def snapshot_history(
         "msg_id", "seq", "row_count", "last_transponder_seen_at",
         "count_of_unique_transponders", "most_popular_destination",
     )
+
+
+def single_event_ingest(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The entry point's answer for every notification, each applied alone to the
+    given tables: msg_id, status, rows_loaded, row_count.
+
+    All messages are judged in one pass: the objects they name are parsed once
+    and the answer of each follows from its object's verdict, so the cost does
+    not grow with one job per message. :func:`contrail.plans.ingest.ingest_single_event`
+    is the handler that applies one message to a store.
+    """
+    from contrail.plans.ingest import notified_events, single_event_status, verdicts_for
+
+    store = adopt_tables(spark, tables_dir, store_root)
+    notified = notified_events(table(spark, tables_dir, "object_events"))
+    verdicts = verdicts_for(notified, lines_table(spark, tables_dir), eligible_only=False)
+    return single_event_status(notified, verdicts, store.metrics(), store.flights())
+
+
+def metrics_db_export(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str,
+    properties: dict | None = None,
+    store_root: str | None = None,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Refresh flight_metrics, publish flights and flight_metrics to the database at
+    ``url`` and return snapshot id 1 as read back from it."""
+    from contrail.sources import jdbc
+
+    metrics = metrics_upsert(spark, tables_dir, store_root, as_of)
+    conn = jdbc.Connection(url, properties or {})
+    jdbc.publish(flights_table(spark, tables_dir), metrics, conn)
+    return jdbc.read_snapshot(spark, conn)

@@ -242,7 +242,7 @@ def _duck_reasons() -> str:
         )
     for name in NUMBER_COLUMNS:
         checks.append(f"CASE WHEN f.{name} <> '' AND t.{name} IS NULL THEN '{name}:invalid' END")
-    return "list_sort(list_distinct(list_filter([" + ", ".join(checks) + "], x -> x IS NOT NULL)))"
+    return "list_sort(list_distinct(list_filter([" + ", ".join(checks) + "], lambda x: x IS NOT NULL)))"
 
 
 _DUCK_CHECKED_CTE = (

@@ -128,9 +128,14 @@ def notification_outcomes(notifications: DataFrame, verdicts: DataFrame, check_s
     )
 
 
-def _notified(events: DataFrame) -> DataFrame:
-    parsed = parse_notifications(events)
-    return parsed.join(events.select(F.col("msg_id").cast("bigint").alias("msg_id"), "received_at"), "msg_id")
+def notified_events(events: DataFrame) -> DataFrame:
+    """Parsed notifications with their arrival time."""
+    return parse_notifications(events).join(
+        events.select(F.col("msg_id").cast("bigint").alias("msg_id"), "received_at"), "msg_id"
+    )
+
+
+_notified = notified_events
 
 
 def _objects_for(objects: DataFrame, uris: DataFrame) -> DataFrame:
@@ -138,6 +143,12 @@ def _objects_for(objects: DataFrame, uris: DataFrame) -> DataFrame:
     return objects.join(F.broadcast(uris.distinct()), "uri", "left_semi")
 
 
+def verdicts_for(notified: DataFrame, objects: DataFrame, eligible_only: bool = True) -> DataFrame:
+    """Verdicts of the objects that valid notifications name (read only those objects)."""
+    wanted = notified.where("valid").select("uri")
+    return verdicts_of(judged_lines(_objects_for(objects, wanted)), eligible_only=eligible_only)
+
+
 def ingest_notifications(
     spark: SparkSession,
     store: FlightStore,

@@ -46,7 +46,13 @@ QUARANTINE_SCHEMA = T.StructType(
         *FLIGHTS_SCHEMA.fields,
     ]
 )
-COMMITS_SCHEMA = T.StructType([T.StructField("committed_at", T.TimestampNTZType())])
+COMMITS_SCHEMA = T.StructType(
+    [
+        T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("source_batch", T.LongType()),
+    ]
+)
 
 TABLE_SCHEMAS = {
     "flights": FLIGHTS_SCHEMA,
@@ -140,13 +146,37 @@ class FlightStore:
     def write_flights(self, batch: int, rows: DataFrame) -> None:
         self._write("flights", batch, rows)
 
-    def commit(self, batch: int, metrics: DataFrame, committed_at: dt.datetime | None = None) -> None:
-        """Publish the flight_metrics version of ``batch``, then mark the batch committed."""
+    def commit(
+        self,
+        batch: int,
+        metrics: DataFrame,
+        source: str | None = None,
+        source_batch: int | None = None,
+    ) -> None:
+        """Publish the flight_metrics version of ``batch``, then mark the batch committed.
+
+        ``source`` and ``source_batch`` name the stream and micro-batch that
+        produced the batch, so a replayed micro-batch can see it already landed.
+        """
         self._write("flight_metrics", batch, metrics)
-        stamp = (committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).replace(microsecond=0)
-        marker = self.spark.range(1).select(F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("committed_at"))
+        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        marker = self.spark.range(1).select(
+            F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("committed_at"),
+            F.lit(source).cast("string").alias("source"),
+            F.lit(source_batch).cast("bigint").alias("source_batch"),
+        )
         self._write("commits", batch, marker)
 
+    def committed_source_batch(self, source: str, source_batch: int) -> bool:
+        """True when micro-batch ``source_batch`` of stream ``source`` already committed."""
+        done = self._read("commits").where(
+            (F.col("source") == source) & (F.col("source_batch") == source_batch)
+        )
+        return done.limit(1).count() > 0
+
+    def exists(self) -> bool:
+        return self.committed_batch() is not None
+
     def seed(self, flights: DataFrame, metrics: DataFrame) -> int:
         """Publish an existing history and snapshot table as the next batch."""
         batch = self.next_batch()
