@@ -59,6 +59,7 @@ def load_landed(
     lines: DataFrame,
     as_of: dt.datetime | str = DEFAULT_AS_OF,
     batch: int | None = None,
+    source: tuple[str, int] | None = None,
 ) -> BatchResult:
     """Load every eligible object of ``lines`` all-or-nothing, then refresh the snapshot.
 
@@ -72,7 +73,7 @@ def load_landed(
     verdicts = store.read_batch("verdicts", batch)
     accepted = verdicts.where("accepted").select("uri")
     store.write_flights(batch, flight_rows(staged.where("is_data").join(accepted, "uri", "left_semi")))
-    store.commit(batch, _refresh(store, batch, as_of))
+    store.commit(batch, _refresh(store, batch, as_of), *(source or ()))
     report = verdicts.select(
         "uri",
         "accepted",
@@ -157,6 +158,7 @@ def ingest_notifications(
     as_of: dt.datetime | str = DEFAULT_AS_OF,
     batch: int | None = None,
     keep_history: bool = True,
+    source: tuple[str, int] | None = None,
 ) -> BatchResult:
     """Handle notifications in (received_at, msg_id) order, as the ingest entry point does.
 
@@ -187,7 +189,7 @@ def ingest_notifications(
     if keep_history:
         history = summaries_after_loads(store.flights(), loads, accepted_rows.select("uri", *FIELD_NAMES))
         store.write_batch("snapshot_history", batch, history.withColumn("updated_at", _as_of_col(as_of)))
-    store.commit(batch, _refresh(store, batch, as_of))
+    store.commit(batch, _refresh(store, batch, as_of), *(source or ()))
     return BatchResult(batch, outcomes.select("msg_id", "uri", "outcome", "rows_loaded"))
 
 

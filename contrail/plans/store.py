@@ -174,6 +174,10 @@ class FlightStore:
         )
         return done.limit(1).count() > 0
 
+    def committed_batches(self) -> DataFrame:
+        """Numbers of all committed batches (column ``batch``)."""
+        return self._read("commits").select(BATCH)
+
     def exists(self) -> bool:
         return self.committed_batch() is not None
 

@@ -1,0 +1 @@
+"""Continuous forms of the ingest and summary jobs (Structured Streaming)."""
