@@ -140,9 +140,21 @@ def checked_records(lines: DataFrame) -> DataFrame:
     return judged_lines(lines).where("is_data").drop("is_data")
 
 
+def fenced(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` restricted to ``columns`` behind a one-row-per-row generator.
+
+    A filter on a parsed column would otherwise be pushed below the parse,
+    and the optimizer would substitute the whole tokenizer into the predicate
+    once per reference. Filters cannot cross a generator whose output they
+    read, so the parse runs once per line and the filter reads its result.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def record_violations(lines: DataFrame) -> DataFrame:
     """uri, line_no and reasons of every data line that breaks a declared limit."""
-    return checked_records(lines).where(F.size("reasons") > 0).select("uri", "line_no", "reasons")
+    judged = fenced(checked_records(lines), "uri", "line_no", "reasons")
+    return judged.where(F.size("reasons") > 0)
 
 
 def verdicts_of(judged: DataFrame, eligible_only: bool = True) -> DataFrame:
