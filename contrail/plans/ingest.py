@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from contrail.operators.records import flight_rows, is_eligible, judged_lines, verdicts_of
 from contrail.operators.replay import summaries_after_loads
-from contrail.operators.summary import replace_snapshot, summarize
+from contrail.operators.state import summary_from_state
+from contrail.operators.summary import replace_snapshot
 from contrail.plans.store import FlightStore
 from contrail.schema import CURRENT_SNAPSHOT_ID, DEFAULT_AS_OF, FIELD_NAMES, METRICS_SCHEMA
 from contrail.sources.notifications import parse_notifications
@@ -48,9 +49,13 @@ def _stage(spark: SparkSession, store: FlightStore, batch: int, judged: DataFram
 
 
 def _refresh(store: FlightStore, batch: int, as_of: dt.datetime | str) -> DataFrame:
-    """flight_metrics after ``batch``: id 1 replaced by the summary of all rows up to it."""
-    snapshot = summarize(store.flights(through=batch), as_of)
-    return replace_snapshot(store.metrics(), snapshot)
+    """flight_metrics after ``batch``: id 1 replaced by the summary of all rows up to it.
+
+    The summary is read off the store's running state, merged with this
+    batch's rows, so a refresh does not re-scan the history.
+    """
+    totals, destinations = store.advance_summary(batch)
+    return replace_snapshot(store.metrics(), summary_from_state(totals, destinations, as_of))
 
 
 def load_landed(
@@ -139,9 +144,36 @@ def notified_events(events: DataFrame) -> DataFrame:
 _notified = notified_events
 
 
-def _objects_for(objects: DataFrame, uris: DataFrame) -> DataFrame:
-    """Lines of the named objects only; the named set is small (one row per message)."""
-    return objects.join(F.broadcast(uris.distinct()), "uri", "left_semi")
+# Up to this many named objects become a literal IN filter, pushed to the scan
+# (row groups whose uri range misses every name are skipped).
+LITERAL_LOOKUP_LIMIT = 5000
+# Up to this many are broadcast to every task for a semi-join; beyond it the
+# lookup is a shuffle semi-join.
+BROADCAST_LOOKUP_LIMIT = 200_000
+
+
+def named_objects(
+    objects: DataFrame,
+    uris: DataFrame,
+    literal_limit: int = LITERAL_LOOKUP_LIMIT,
+    broadcast_limit: int = BROADCAST_LOOKUP_LIMIT,
+) -> DataFrame:
+    """Lines of the objects whose uri is in ``uris``, read as narrowly as the set allows.
+
+    The set of names is counted first; its size picks the strategy, so
+    nothing unbounded is collected or broadcast.
+    """
+    names = uris.select("uri").where(F.col("uri").isNotNull()).distinct()
+    count = names.count()
+    if count <= literal_limit:
+        listed = [r.uri for r in names.collect()]
+        return objects.where(F.col("uri").isin(listed))
+    if count <= broadcast_limit:
+        return objects.join(F.broadcast(names), "uri", "left_semi")
+    return objects.join(names, "uri", "left_semi")
+
+
+_objects_for = named_objects
 
 
 def verdicts_for(notified: DataFrame, objects: DataFrame, eligible_only: bool = True) -> DataFrame:

@@ -54,12 +54,28 @@ COMMITS_SCHEMA = T.StructType(
     ]
 )
 
+SUMMARY_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("row_count", T.LongType()),
+        T.StructField("last_seen", T.TimestampNTZType()),
+        T.StructField("transponders", T.LongType()),
+        T.StructField("blank_transponder", T.BooleanType()),
+    ]
+)
+SUMMARY_DESTINATIONS_SCHEMA = T.StructType(
+    [T.StructField("destination", T.StringType()), T.StructField("flights", T.LongType())]
+)
+SUMMARY_TRANSPONDERS_SCHEMA = T.StructType([T.StructField("icao", T.StringType())])
+
 TABLE_SCHEMAS = {
     "flights": FLIGHTS_SCHEMA,
     "flight_metrics": METRICS_SCHEMA,
     "verdicts": VERDICTS_SCHEMA,
     "quarantine": QUARANTINE_SCHEMA,
     "commits": COMMITS_SCHEMA,
+    "summary_totals": SUMMARY_TOTALS_SCHEMA,
+    "summary_destinations": SUMMARY_DESTINATIONS_SCHEMA,
+    "summary_transponders": SUMMARY_TRANSPONDERS_SCHEMA,
 }
 
 
@@ -181,6 +197,35 @@ class FlightStore:
     def exists(self) -> bool:
         return self.committed_batch() is not None
 
+    def _has_batch(self, table: str, batch: int) -> bool:
+        return self._read(table).where(F.col(BATCH) == batch).select(BATCH).limit(1).count() > 0
+
+    def advance_summary(self, batch: int) -> tuple[DataFrame, DataFrame]:
+        """Summary state (totals, destinations) after ``batch``, written beside it.
+
+        Merges the batch's flights rows into the state of the last committed
+        batch; only a store without state (new, or adopted from existing
+        tables) pays one scan of its whole history.
+        """
+        from contrail.operators.state import initial_state, merge_state
+
+        previous = self.committed_batch()
+        if previous is not None and self._has_batch("summary_totals", previous):
+            rows = self._read("flights").where(F.col(BATCH) == batch).select(*FLIGHTS_SCHEMA.fieldNames())
+            known = self._read("summary_transponders").where(F.col(BATCH) <= previous)
+            state = merge_state(
+                self.read_batch("summary_totals", previous),
+                self.read_batch("summary_destinations", previous),
+                known,
+                rows,
+            )
+        else:
+            state = initial_state(self.flights(through=batch))
+        self._write("summary_transponders", batch, state.new_transponders)
+        self._write("summary_destinations", batch, state.destinations)
+        self._write("summary_totals", batch, state.totals)
+        return self.read_batch("summary_totals", batch), self.read_batch("summary_destinations", batch)
+
     def seed(self, flights: DataFrame, metrics: DataFrame) -> int:
         """Publish an existing history and snapshot table as the next batch."""
         batch = self.next_batch()

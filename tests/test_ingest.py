@@ -146,3 +146,23 @@ def test_jdbc_round_trip(spark, scratch):
     back = jdbc.read_table(spark, conn, "flights").select(*[F.col(f.name).cast(f.dataType) for f in FLIGHTS_SCHEMA.fields])
     assert sorted(back.collect()) == sorted(flights.collect())
     assert jdbc.read_snapshot(spark, conn).collect() == metrics.select(*METRICS_SCHEMA.fieldNames()).collect()
+
+
+def test_incremental_state_equals_full_summary(spark, scratch):
+    store = FlightStore(spark, scratch)
+    sequence = [{"s3://b/e.csv": EMPTY}, {"s3://b/1.csv": BATCH_1}, {"s3://b/2.csv": BATCH_2, "s3://b/bad.csv": BAD},
+                {"s3://b/1.csv": BATCH_1}]
+    for objects in sequence:
+        ingest.load_landed(spark, store, lines_of(spark, objects))
+        got = store.metrics().where("id = 1").drop("updated_at").first()
+        want = summary.summarize(store.flights()).drop("updated_at").first()
+        assert got == want
+
+
+def test_named_objects_lookup_paths_agree(spark):
+    lines = lines_of(spark, {"s3://b/1.csv": BATCH_1, "s3://b/2.csv": BATCH_2, "s3://b/3.csv": BAD})
+    wanted = spark.createDataFrame([("s3://b/1.csv",), ("s3://b/3.csv",), ("s3://b/none.csv",)], "uri string")
+    expected = sorted(lines.where(F.col("uri").isin("s3://b/1.csv", "s3://b/3.csv")).collect())
+    for literal_limit, broadcast_limit in ((10, 10), (0, 10), (0, 0)):
+        got = ingest.named_objects(lines, wanted, literal_limit, broadcast_limit)
+        assert sorted(got.collect()) == expected
