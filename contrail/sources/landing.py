@@ -10,8 +10,12 @@ emitting one row per text line: ``uri``, ``line_no`` (1-based) and ``text``
 keep their final ``\\r`` for the parser to remove. ``.gz`` files are
 decompressed on the fly.
 
-Each file is read whole by one task (gzip cannot be split anyway); files are
-packed into input partitions of about ``partitionBytes``. Rows leave Python as
+Small files are packed into input partitions of about ``partitionBytes``,
+each read whole by one task. A plain file larger than ``splitBytes`` is read
+as byte ranges by several tasks (a line belongs to the range it starts in),
+so one huge object does not fall to one task; its exact line numbers are
+restored by :func:`read_landing` from per-range line counts. gzip files
+cannot be split and are always read whole. Rows leave Python as
 Arrow record batches: the text is never touched row by row in Python, and all
 tokenizing, typing and validation happen in Spark SQL expressions downstream.
 
@@ -21,6 +25,8 @@ Options:
     uriScheme       scheme of the object uris, default 's3'
     uriPartition    take the uri from a ``NAME=VALUE`` folder instead of the path
     partitionBytes  target bytes of input per task, default 64 MiB
+    splitBytes      plain files larger than this are read as byte ranges by
+                    several tasks, default 128 MiB (0: never split)
 
 Streaming offsets are the newest modification time seen plus the paths that
 carry it; a micro-batch holds the files that became visible in between.
@@ -33,7 +39,9 @@ import posixpath
 import urllib.parse
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -47,6 +55,28 @@ from contrail.session import ship_code
 FORMAT = "contrail_landing"
 _BATCH_ROWS = 65536
 
+# Rows of the source: line_no is exact for whole files and NULL inside byte
+# ranges past the first, where part (the range's first byte) and part_line
+# (1-based within the range) locate the line instead.
+SOURCE_SCHEMA = T.StructType(
+    [
+        T.StructField("uri", T.StringType(), False),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("text", T.StringType(), False),
+        T.StructField("part", T.LongType(), False),
+        T.StructField("part_line", T.LongType(), False),
+    ]
+)
+
+
+def _arrow_schema():
+    import pyarrow as pa
+
+    return pa.schema(
+        [("uri", pa.string()), ("line_no", pa.int64()), ("text", pa.string()), ("part", pa.int64()),
+         ("part_line", pa.int64())]
+    )
+
 
 @dataclass(frozen=True)
 class LandedFile:
@@ -63,6 +93,13 @@ class FileGroup(InputPartition):
         self.files = files
 
 
+class FileRange(InputPartition):
+    """Bytes [start, end) of one large file, read by one task."""
+
+    def __init__(self, path: str, uri: str, start: int, end: int):
+        self.path, self.uri, self.start, self.end = path, uri, start, end
+
+
 def _filesystem(root: str):
     from pyarrow import fs as pafs
 
@@ -79,6 +116,15 @@ class _Listing:
         self.scheme = options.get("uriScheme", "s3")
         self.uri_partition = options.get("uriPartition")
         self.partition_bytes = int(options.get("partitionBytes", 64 << 20))
+        self.split_bytes = int(options.get("splitBytes", 128 << 20))
+        self.ranges_only = options.get("rangesOnly", "false") == "true"
+
+    def splits(self, f: LandedFile) -> bool:
+        return self.split_bytes > 0 and not f.path.endswith(".gz") and f.size > self.split_bytes
+
+    def ranges(self, f: LandedFile) -> list[FileRange]:
+        step = self.split_bytes
+        return [FileRange(f.path, f.uri, s, min(s + step, f.size)) for s in range(0, f.size, step)]
 
     def _uri(self, rel: str) -> str | None:
         if self.uri_partition:
@@ -110,9 +156,14 @@ class _Listing:
         found.sort(key=lambda f: (f.mtime_ns, f.path))
         return found
 
-    def groups(self, files: list[LandedFile]) -> list[FileGroup]:
+    def groups(self, files: list[LandedFile]) -> list[InputPartition]:
         groups, current, size = [], [], 0
         for f in files:
+            if self.splits(f):
+                groups.extend(self.ranges(f))
+                continue
+            if self.ranges_only:
+                continue
             if current and size + f.size > self.partition_bytes:
                 groups.append(FileGroup(current))
                 current, size = [], 0
@@ -123,34 +174,78 @@ class _Listing:
         return groups
 
 
-def _read_group(root: str, group: FileGroup):
-    """Yield Arrow batches of (uri, line_no, text) for the files of one task."""
+_CHUNK = 1 << 20
+
+
+def _batches(uri: str, content: bytes, line_no_known: bool, part: int):
+    """Arrow batches of (uri, line_no, text, part, part_line) for the lines of ``content``."""
     import pyarrow as pa
     import pyarrow.compute as pc
 
+    if not content:
+        return
+    text = content.decode("utf-8")
+    if text.endswith("\n"):
+        text = text[:-1]
+    lines = pc.list_flatten(pc.split_pattern(pa.array([text], pa.large_string()), "\n")).cast(pa.string())
+    for first in range(0, len(lines), _BATCH_ROWS):
+        chunk = lines.slice(first, _BATCH_ROWS)
+        n = len(chunk)
+        local = pa.array(range(first + 1, first + n + 1), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([uri] * n, pa.string()),
+                local if line_no_known else pa.nulls(n, pa.int64()),
+                chunk,
+                pa.array([part] * n, pa.int64()),
+                local,
+            ],
+            schema=_arrow_schema(),
+        )
+
+
+def _read_range(filesystem, rng: FileRange) -> bytes:
+    """The lines that start in [start, end): skip a partial first line, finish the last."""
+    with filesystem.open_input_file(rng.path) as f:
+        pos = rng.start
+        if pos > 0:
+            f.seek(pos - 1)
+            while True:
+                piece = f.read(_CHUNK)
+                if not piece:
+                    return b""
+                cut = piece.find(b"\n")
+                if cut >= 0:
+                    pos = pos - 1 + cut + 1
+                    break
+                pos += len(piece)
+        if pos >= rng.end:
+            return b""
+        f.seek(pos)
+        data = f.read(rng.end - pos)
+        while data and not data.endswith(b"\n"):
+            piece = f.read(_CHUNK)
+            if not piece:
+                break
+            cut = piece.find(b"\n")
+            if cut >= 0:
+                data += piece[: cut + 1]
+                break
+            data += piece
+        return data
+
+
+def _read_group(root: str, group: InputPartition):
+    """Yield Arrow batches of lines for the files (or the byte range) of one task."""
     filesystem, _ = _filesystem(root)
-    schema = pa.schema([("uri", pa.string()), ("line_no", pa.int64()), ("text", pa.string())])
+    if isinstance(group, FileRange):
+        yield from _batches(group.uri, _read_range(filesystem, group), group.start == 0, group.start)
+        return
     for path, uri in group.files:
         compression = "gzip" if path.endswith(".gz") else None
         with filesystem.open_input_stream(path, compression=compression) as stream:
-            content = stream.read().decode("utf-8")
-        if not content:
-            continue
-        if content.endswith("\n"):
-            content = content[:-1]
-        lines = pc.list_flatten(pc.split_pattern(pa.array([content], pa.large_string()), "\n"))
-        lines = lines.cast(pa.string())
-        for start in range(0, len(lines), _BATCH_ROWS):
-            chunk = lines.slice(start, _BATCH_ROWS)
-            n = len(chunk)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([uri] * n, pa.string()),
-                    pa.array(range(start + 1, start + n + 1), pa.int64()),
-                    chunk,
-                ],
-                schema=schema,
-            )
+            content = stream.read()
+        yield from _batches(uri, content, True, 0)
 
 
 class _BatchReader(DataSourceReader):
@@ -183,7 +278,7 @@ def _upto(f: LandedFile, offset: dict) -> bool:
 
 class _StreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
-        self.listing = _Listing(options)
+        self.listing = _Listing({**options, "splitBytes": "0"})
 
     def initialOffset(self) -> dict:
         return {"mtime_ns": -1, "at": []}
@@ -210,7 +305,7 @@ class LandingSource(DataSource):
         return FORMAT
 
     def schema(self):
-        return LINES_SCHEMA
+        return SOURCE_SCHEMA
 
     def reader(self, schema):
         return _BatchReader(self.options)
@@ -233,16 +328,48 @@ def _options(root: str, suffix: str, uri_partition: str | None, partition_bytes:
     return opts
 
 
+# Up to this many byte ranges, the per-range offsets are broadcast to the tasks.
+BROADCAST_RANGES = 100_000
+
+
 def read_landing(
     spark: SparkSession,
     root: str,
     suffix: str = ".csv",
     uri_partition: str | None = None,
     partition_bytes: int | None = None,
+    split_bytes: int | None = None,
 ) -> DataFrame:
-    """Lines of every landed file under ``root`` whose name ends with ``suffix``."""
+    """Lines (uri, line_no, text) of every landed file under ``root`` whose name
+    ends with ``suffix``."""
     register(spark)
-    return spark.read.format(FORMAT).options(**_options(root, suffix, uri_partition, partition_bytes)).load()
+    options = _options(root, suffix, uri_partition, partition_bytes)
+    if split_bytes is not None:
+        options["splitBytes"] = str(split_bytes)
+    raw = spark.read.format(FORMAT).options(**options).load()
+    listing = _Listing(options)
+    ranges = sum(len(listing.ranges(f)) for f in listing.files() if listing.splits(f))
+    if ranges == 0:
+        return raw.select(*LINES_SCHEMA.fieldNames())
+    split_only = spark.read.format(FORMAT).options(**options, rangesOnly="true").load()
+    return _number_ranges(raw, split_only, ranges)
+
+
+def _number_ranges(raw: DataFrame, split_only: DataFrame, ranges: int) -> DataFrame:
+    """Exact line numbers for lines read in byte ranges: lines before the range plus
+    the line's place in it. Lines of the split files are counted per range
+    (partial counts per task, one row per range) and summed in range order."""
+    counts = split_only.groupBy("uri", "part").agg(F.count("*").alias("n"))
+    in_order = Window.partitionBy("uri").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("uri", "part", F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("before"))
+    if ranges <= BROADCAST_RANGES:
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["uri", "part"], "left")
+    return numbered.select(
+        "uri",
+        F.coalesce(F.col("line_no"), F.col("before") + F.col("part_line")).cast("bigint").alias("line_no"),
+        "text",
+    )
 
 
 def stream_landing(
@@ -253,7 +380,8 @@ def stream_landing(
 ) -> DataFrame:
     """Lines of landed files as a stream: each micro-batch holds whole new files."""
     register(spark)
-    return spark.readStream.format(FORMAT).options(**_options(root, suffix, None, partition_bytes)).load()
+    stream = spark.readStream.format(FORMAT).options(**_options(root, suffix, None, partition_bytes)).load()
+    return stream.select(*LINES_SCHEMA.fieldNames())
 
 
 def landing_path(root: str, uri: str) -> str:

@@ -166,3 +166,16 @@ def test_named_objects_lookup_paths_agree(spark):
     for literal_limit, broadcast_limit in ((10, 10), (0, 10), (0, 0)):
         got = ingest.named_objects(lines, wanted, literal_limit, broadcast_limit)
         assert sorted(got.collect()) == expected
+
+
+def test_large_files_split_into_ranges_keep_exact_lines(spark, scratch):
+    # Made-up long file: a header, numbered lines of varying length, an empty line and CRLF ends.
+    body = [BATCH_1.split("\n")[0]] + [f"L{i}," + "x" * (i % 37) + ("\r" if i % 5 == 0 else "") for i in range(1, 400)]
+    body.insert(200, "")
+    content = "\n".join(body) + "\n"
+    _write_files(scratch, {"b/big.csv": content, "b/_small.csv": BATCH_2})
+    for split in (0, 97, 1000, 4096):
+        got = sorted((r.uri, r.line_no, r.text) for r in read_landing(spark, scratch, split_bytes=split).collect())
+        want = sorted([("s3://b/big.csv", i, t) for i, t in enumerate(file_lines(content), 1)]
+                      + [("s3://b/_small.csv", i, t) for i, t in enumerate(file_lines(BATCH_2), 1)])
+        assert got == want, split
