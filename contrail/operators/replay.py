@@ -44,31 +44,43 @@ def _candidate(count: Column, key: Column) -> Column:
 
 
 def summaries_after_loads(
-    history: DataFrame,
+    history: DataFrame | None,
     loads: DataFrame,
     object_rows: DataFrame,
     exclude_blank: bool = False,
+    history_state: tuple[DataFrame, DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Summary values after each load.
 
     Args:
-        history: flights rows present before the first load.
+        history: flights rows present before the first load, or None when
+            ``history_state`` describes them.
         loads: one row per load: ``seq`` (1, 2, ...), ``msg_id``, ``uri``.
         object_rows: the typed flights rows of every loadable object, with ``uri``;
             each object once, however often it is loaded.
         exclude_blank: leave '' and NULL out of the distinct count and the choice.
+        history_state: the history's summary state instead of its rows:
+            totals (row_count, last_seen), destinations (destination, flights)
+            and the set of folded transponders (icao); see
+            :mod:`contrail.operators.state`. Nothing then scans the history.
 
     Returns:
         msg_id, seq, row_count, last_transponder_seen_at,
         count_of_unique_transponders, most_popular_destination.
     """
-    icao, dest = _keys(history, exclude_blank)
-    base = history.agg(
-        F.count("*").alias("base_rows"),
-        F.max("lastseen").alias("base_last"),
-    )
-    base_icao = history.select(icao.alias("icao")).where("icao IS NOT NULL").distinct()
-    base_dest = history.select(dest.alias("dest")).groupBy("dest").agg(F.count("*").alias("base_n"))
+    if history_state is None:
+        icao, dest = _keys(history, exclude_blank)
+        base = history.agg(F.count("*").alias("base_rows"), F.max("lastseen").alias("base_last"))
+        base_icao = history.select(icao.alias("icao")).where("icao IS NOT NULL").distinct()
+        base_dest = history.select(dest.alias("dest")).groupBy("dest").agg(F.count("*").alias("base_n"))
+    else:
+        totals, destinations, known = history_state
+        base = totals.select(F.col("row_count").alias("base_rows"), F.col("last_seen").alias("base_last"))
+        base_icao = known.select("icao")
+        base_dest = destinations.select(F.col("destination").alias("dest"), F.col("flights").alias("base_n"))
+        if exclude_blank:
+            base_icao = base_icao.where(F.col("icao") != F.lit(""))
+            base_dest = base_dest.where(F.col("dest") != F.lit(""))
     if exclude_blank:
         base_dest = base_dest.where("dest IS NOT NULL")
 

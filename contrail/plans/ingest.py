@@ -219,7 +219,13 @@ def ingest_notifications(
     store.write_flights(batch, flight_rows(accepted_rows.join(F.broadcast(loads.select("uri")), "uri")))
 
     if keep_history:
-        history = summaries_after_loads(store.flights(), loads, accepted_rows.select("uri", *FIELD_NAMES))
+        state = store.summary_state()
+        history = summaries_after_loads(
+            store.flights() if state is None else None,
+            loads,
+            accepted_rows.select("uri", *FIELD_NAMES),
+            history_state=state,
+        )
         store.write_batch("snapshot_history", batch, history.withColumn("updated_at", _as_of_col(as_of)))
     store.commit(batch, _refresh(store, batch, as_of), *(source or ()))
     return BatchResult(batch, outcomes.select("msg_id", "uri", "outcome", "rows_loaded"))

@@ -226,9 +226,27 @@ class FlightStore:
         self._write("summary_totals", batch, state.totals)
         return self.read_batch("summary_totals", batch), self.read_batch("summary_destinations", batch)
 
+    def summary_state(self) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+        """Committed summary state: totals, destinations and the known transponders,
+        or None when the store has none yet."""
+        previous = self.committed_batch()
+        if previous is None or not self._has_batch("summary_totals", previous):
+            return None
+        known = self._read("summary_transponders").where(F.col(BATCH) <= previous).select("icao")
+        return (
+            self.read_batch("summary_totals", previous),
+            self.read_batch("summary_destinations", previous),
+            known,
+        )
+
     def seed(self, flights: DataFrame, metrics: DataFrame) -> int:
-        """Publish an existing history and snapshot table as the next batch."""
+        """Publish an existing history and snapshot table as the next batch.
+
+        The history's summary state is built here, once, so later loads only
+        merge their own rows.
+        """
         batch = self.next_batch()
         self.write_flights(batch, flights)
+        self.advance_summary(batch)
         self.commit(batch, metrics)
         return batch

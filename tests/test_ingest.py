@@ -179,3 +179,18 @@ def test_large_files_split_into_ranges_keep_exact_lines(spark, scratch):
         want = sorted([("s3://b/big.csv", i, t) for i, t in enumerate(file_lines(content), 1)]
                       + [("s3://b/_small.csv", i, t) for i, t in enumerate(file_lines(BATCH_2), 1)])
         assert got == want, split
+
+
+def test_replay_from_state_equals_replay_from_rows(spark):
+    from contrail.operators.state import initial_state
+
+    history = records.flight_rows(records.checked_records(lines_of(spark, {"s3://b/h.csv": BATCH_1})))
+    rows = records.checked_records(lines_of(spark, {"s3://b/2.csv": BATCH_2, "s3://b/1.csv": BATCH_1})).select(
+        "uri", *FIELD_NAMES)
+    loads = spark.createDataFrame([(1, 1, "s3://b/2.csv"), (2, 2, "s3://b/1.csv")], "seq int, msg_id long, uri string")
+    state = initial_state(history)
+    for exclude in (False, True):
+        from_rows = sorted(summaries_after_loads(history, loads, rows, exclude).collect())
+        from_state = sorted(summaries_after_loads(
+            None, loads, rows, exclude, (state.totals, state.destinations, state.new_transponders)).collect())
+        assert from_rows == from_state
