@@ -166,12 +166,12 @@ def single_event_ingest(spark: SparkSession, tables_dir: str, store_root: str |
     not grow with one job per message. :func:`contrail.plans.ingest.ingest_single_event`
     is the handler that applies one message to a store.
     """
-    from contrail.plans.ingest import notified_events, single_event_status, verdicts_for
+    from contrail.plans.ingest import history_row_count, notified_events, single_event_status, verdicts_for
 
     store = adopt_tables(spark, tables_dir, store_root)
     notified = notified_events(table(spark, tables_dir, "object_events"))
     verdicts = verdicts_for(notified, lines_table(spark, tables_dir), eligible_only=False)
-    return single_event_status(notified, verdicts, store.metrics(), store.flights())
+    return single_event_status(notified, verdicts, store.metrics(), history_row_count(store))
 
 
 def metrics_db_export(

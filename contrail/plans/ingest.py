@@ -243,21 +243,30 @@ def _as_of_col(as_of: dt.datetime | str):
     return wallclock_literal(as_of)
 
 
+def history_row_count(store: FlightStore) -> DataFrame:
+    """One row, ``row_count``: committed flights rows, from the summary state when kept."""
+    state = store.summary_state()
+    if state is not None:
+        return state[0].select("row_count")
+    return store.flights().agg(F.count("*").alias("row_count"))
+
+
 def single_event_status(
     notifications: DataFrame,
     verdicts: DataFrame,
     metrics: DataFrame,
-    history_rows: DataFrame,
+    history_count: DataFrame,
 ) -> DataFrame:
     """What the entry point answers for each message applied alone to the same store.
 
     Columns: msg_id, status (400 invalid, 500 missing or rejected object, 200
     loaded), rows_loaded, row_count (of snapshot id 1 afterwards). No suffix is
     checked: the entry point loads whatever object it is told to.
+    ``history_count`` is one row holding the store's row count.
     """
     outcomes = notification_outcomes(notifications, verdicts, check_suffix=False)
     current = metrics.where(F.col("id") == CURRENT_SNAPSHOT_ID).select("row_count").scalar()
-    base_rows = history_rows.agg(F.count("*")).scalar()
+    base_rows = history_count.select("row_count").scalar()
     status = (
         F.when(F.col("outcome") == OUTCOME_INVALID, 400)
         .when(F.col("outcome") == OUTCOME_FAILED, 500)
@@ -289,7 +298,7 @@ def ingest_single_event(
     wanted = notified.where("valid").select("uri")
     staged = _stage(spark, store, batch, judged_lines(_objects_for(objects, wanted)))
     verdicts = verdicts_of(staged, eligible_only=False)
-    answer = single_event_status(notified, verdicts, store.metrics(), store.flights())
+    answer = single_event_status(notified, verdicts, store.metrics(), history_row_count(store))
     store.write_batch("answers", batch, answer)
     answer = store.read_batch("answers", batch)
     loaded = answer.where("status = 200").select("msg_id")

@@ -194,3 +194,25 @@ def test_replay_from_state_equals_replay_from_rows(spark):
         from_state = sorted(summaries_after_loads(
             None, loads, rows, exclude, (state.totals, state.destinations, state.new_transponders)).collect())
         assert from_rows == from_state
+
+
+def test_single_event_handler(spark, scratch):
+    store = FlightStore(spark, scratch)
+    objects = lines_of(spark, {"s3://b/1.csv": BATCH_1, "s3://b/2.TXT": BATCH_2, "s3://b/bad.csv": BAD})
+    ingest.load_landed(spark, store, objects.where("uri = 's3://b/1.csv'"))
+
+    def event(msg_id, key):
+        # Made-up notification for the test.
+        body = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"%s"}}}]}' % key if key else "not json"
+        return spark.createDataFrame([(msg_id, dt.datetime(2024, 1, 1), body)], "msg_id long, received_at timestamp_ntz, body string")
+
+    def answer(msg_id, key):
+        row = ingest.ingest_single_event(spark, store, event(msg_id, key), objects).first()
+        return row.status, row.rows_loaded, row.row_count
+
+    assert answer(1, "2.TXT") == (200, 2, 7)
+    assert store.flights().count() == 7
+    assert answer(2, "bad.csv") == (500, 0, 7)
+    assert answer(3, "missing.csv") == (500, 0, 7)
+    assert answer(4, None) == (400, 0, 7)
+    assert store.flights().count() == 7 and _snapshot(store)[0] == 7
