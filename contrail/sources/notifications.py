@@ -1,36 +1,31 @@
 """Object-created notifications: which object each message names.
 
-Bodies are parsed with ``from_json`` against the few fields the load uses, so
-malformed messages (truncated JSON, plain text, test events, empty record
-lists, records without a key) come out flagged instead of failing the job.
+Bodies are parsed into Spark's VARIANT type, which keeps JSON types exactly:
+a record counts only when its bucket name and key are JSON strings (a number
+is not coerced into one), and the body must be a JSON object. Malformed
+messages (truncated JSON, plain text, test events, empty record lists,
+records without a key) come out flagged instead of failing the job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_RECORD = T.StructType(
-    [
-        T.StructField(
-            "s3",
-            T.StructType(
-                [
-                    T.StructField("bucket", T.StructType([T.StructField("name", T.StringType())])),
-                    T.StructField("object", T.StructType([T.StructField("key", T.StringType())])),
-                ]
-            ),
-        )
-    ]
-)
-NOTIFICATION_SCHEMA = T.StructType([T.StructField("Records", T.ArrayType(_RECORD))])
 
-_JSON_OBJECT = r"^\s*\{"
+BUCKET_PATH = "$.s3.bucket.name"
+KEY_PATH = "$.s3.object.key"
+
+
+def _document(body: Column) -> Column:
+    """The body as a VARIANT when it is a JSON object, else NULL."""
+    parsed = F.try_parse_json(body)
+    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
-def _parsed(body: Column) -> Column:
-    return F.when(body.rlike(_JSON_OBJECT), F.from_json(body, NOTIFICATION_SCHEMA, {"mode": "PERMISSIVE"}))
+def _string_at(doc: Column, path: str) -> Column:
+    """The JSON string at ``path``, or NULL when it is missing or not a string."""
+    found = F.try_variant_get(doc, path, "variant")
+    return F.when(F.schema_of_variant(found) == F.lit("STRING"), F.try_variant_get(doc, path, "string"))
 
 
 def object_uri(bucket: Column, key: Column) -> Column:
@@ -43,10 +38,12 @@ def parse_notifications(events: DataFrame) -> DataFrame:
     Only the first record counts and its key is taken as delivered (not
     URL-decoded). Invalid messages keep their row with NULL bucket, key and uri.
     """
-    first = F.get(_parsed(F.col("body")).getField("Records"), 0)
-    bucket = first.getField("s3").getField("bucket").getField("name")
-    key = first.getField("s3").getField("object").getField("key")
-    staged = events.select("msg_id", bucket.alias("_bucket"), key.alias("_key"))
+    doc = _document(F.col("body"))
+    staged = events.select(
+        "msg_id",
+        _string_at(doc, "$.Records[0]" + BUCKET_PATH[1:]).alias("_bucket"),
+        _string_at(doc, "$.Records[0]" + KEY_PATH[1:]).alias("_key"),
+    )
     valid = F.col("_bucket").isNotNull() & F.col("_key").isNotNull()
     return staged.select(
         F.col("msg_id").cast("bigint").alias("msg_id"),
@@ -61,21 +58,22 @@ def notification_records(events: DataFrame) -> DataFrame:
     """Every object record of every message: msg_id, record_index, bucket, key, uri.
 
     Keys are URL-decoded ('+' is a space, '%XX' a byte, bytes read as UTF-8).
-    Records lacking a bucket name or key give no row, nor do other messages.
+    Records lacking a bucket name or key as strings give no row, nor do other
+    messages.
     """
-    records = events.select(
+    records = F.try_variant_get(_document(F.col("body")), "$.Records", "array<variant>")
+    exploded = events.select(
         F.col("msg_id").cast("bigint").alias("msg_id"),
-        F.posexplode(_parsed(F.col("body")).getField("Records")).alias("record_index", "record"),
+        F.posexplode(records).alias("record_index", "record"),
     )
-    bucket = F.col("record.s3.bucket.name")
-    key = F.try_url_decode(F.col("record.s3.object.key"))
-    return records.where(bucket.isNotNull() & F.col("record.s3.object.key").isNotNull()).select(
+    named = exploded.select(
         "msg_id",
         F.col("record_index").cast("int").alias("record_index"),
-        bucket.alias("bucket"),
-        key.alias("key"),
-        object_uri(bucket, key).alias("uri"),
-    )
+        _string_at(F.col("record"), BUCKET_PATH).alias("bucket"),
+        _string_at(F.col("record"), KEY_PATH).alias("raw_key"),
+    ).where(F.col("bucket").isNotNull() & F.col("raw_key").isNotNull())
+    key = F.try_url_decode(F.col("raw_key"))
+    return named.select("msg_id", "record_index", "bucket", key.alias("key"), object_uri(F.col("bucket"), key).alias("uri"))
 
 
 # ---------------------------------------------------------------------------

@@ -137,11 +137,12 @@ def test_notifications(spark):
     one = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"a+b.csv"}}}]}'
     two = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"a+b.csv"}}},{"s3":{"bucket":{"name":"c"},"object":{"key":"x%3Dy.csv"}}}]}'
     events = spark.createDataFrame(
-        [(1, one), (2, two), (3, '{"Records":[]}'), (4, "{}"), (5, "x"), (6, '[{"Records":1}]'), (7, '{"Records":[{"s3":')],
+        [(1, one), (2, two), (3, '{"Records":[]}'), (4, "{}"), (5, "x"), (6, '[{"Records":1}]'), (7, '{"Records":[{"s3":'),
+         (8, '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":12}}}]}')],
         "msg_id long, body string",
     )
     parsed = {r.msg_id: (r.uri, r.valid) for r in notifications.parse_notifications(events).collect()}
     assert parsed[1] == ("s3://b/a+b.csv", True) and parsed[2] == ("s3://b/a+b.csv", True)
-    assert all(parsed[i] == (None, False) for i in (3, 4, 5, 6, 7))
+    assert all(parsed[i] == (None, False) for i in (3, 4, 5, 6, 7, 8))
     records_all = {(r.msg_id, r.record_index): r.uri for r in notifications.notification_records(events).collect()}
     assert records_all == {(1, 0): "s3://b/a b.csv", (2, 0): "s3://b/a b.csv", (2, 1): "s3://c/x=y.csv"}
