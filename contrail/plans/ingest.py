@@ -48,13 +48,16 @@ def _stage(spark: SparkSession, store: FlightStore, batch: int, judged: DataFram
     return spark.read.parquet(path)
 
 
-def _refresh(store: FlightStore, batch: int, as_of: dt.datetime | str) -> DataFrame:
+def _refresh(store: FlightStore, batch: int, as_of: dt.datetime | str, replace: bool = True) -> DataFrame:
     """flight_metrics after ``batch``: id 1 replaced by the summary of all rows up to it.
 
     The summary is read off the store's running state, merged with this
-    batch's rows, so a refresh does not re-scan the history.
+    batch's rows, so a refresh does not re-scan the history. With ``replace``
+    false the state still advances but the table is kept as it was.
     """
     totals, destinations = store.advance_summary(batch)
+    if not replace:
+        return store.metrics()
     return replace_snapshot(store.metrics(), summary_from_state(totals, destinations, as_of))
 
 
@@ -227,7 +230,9 @@ def ingest_notifications(
             history_state=state,
         )
         store.write_batch("snapshot_history", batch, history.withColumn("updated_at", _as_of_col(as_of)))
-    store.commit(batch, _refresh(store, batch, as_of), *(source or ()))
+    # Failed and ignored messages change nothing: without a load, id 1 stays as it was.
+    loaded_any = loads.limit(1).count() > 0
+    store.commit(batch, _refresh(store, batch, as_of, replace=loaded_any), *(source or ()))
     return BatchResult(batch, outcomes.select("msg_id", "uri", "outcome", "rows_loaded"))
 
 

@@ -83,12 +83,22 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
 
 
+_UNKNOWN = object()
+
+
 class FlightStore:
-    """Batch-published Parquet tables under one root path."""
+    """Batch-published Parquet tables under one root path.
+
+    The instance that writes remembers the last batch it committed, so a load
+    does not ask the commit table again for every step; readers in other
+    sessions open their own instance and read the commit table once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed = _UNKNOWN
+        self._state_batches: set[int] = set()
 
     def path(self, table: str, batch: int | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -116,8 +126,10 @@ class FlightStore:
 
     def committed_batch(self) -> int | None:
         """Highest committed batch number, or None for a store never published to."""
-        row = self._read("commits").agg(F.max(BATCH).alias("n")).first()
-        return None if row is None or row["n"] is None else int(row["n"])
+        if self._committed is _UNKNOWN:
+            row = self._read("commits").agg(F.max(BATCH).alias("n")).first()
+            self._committed = None if row is None or row["n"] is None else int(row["n"])
+        return self._committed
 
     def next_batch(self) -> int:
         last = self.committed_batch()
@@ -182,6 +194,7 @@ class FlightStore:
             F.lit(source_batch).cast("bigint").alias("source_batch"),
         )
         self._write("commits", batch, marker)
+        self._committed = batch if self._committed in (_UNKNOWN, None) else max(self._committed, batch)
 
     def committed_source_batch(self, source: str, source_batch: int) -> bool:
         """True when micro-batch ``source_batch`` of stream ``source`` already committed."""
@@ -198,6 +211,8 @@ class FlightStore:
         return self.committed_batch() is not None
 
     def _has_batch(self, table: str, batch: int) -> bool:
+        if table == "summary_totals" and batch in self._state_batches:
+            return True
         return self._read(table).where(F.col(BATCH) == batch).select(BATCH).limit(1).count() > 0
 
     def advance_summary(self, batch: int) -> tuple[DataFrame, DataFrame]:
@@ -224,6 +239,7 @@ class FlightStore:
         self._write("summary_transponders", batch, state.new_transponders)
         self._write("summary_destinations", batch, state.destinations)
         self._write("summary_totals", batch, state.totals)
+        self._state_batches.add(batch)
         return self.read_batch("summary_totals", batch), self.read_batch("summary_destinations", batch)
 
     def summary_state(self) -> tuple[DataFrame, DataFrame, DataFrame] | None:

@@ -216,3 +216,21 @@ def test_single_event_handler(spark, scratch):
     assert answer(3, "missing.csv") == (500, 0, 7)
     assert answer(4, None) == (400, 0, 7)
     assert store.flights().count() == 7 and _snapshot(store)[0] == 7
+
+
+def test_notifications_without_a_load_keep_the_snapshot(spark, scratch):
+    store = FlightStore(spark, scratch)
+    stale = spark.createDataFrame([(1, 99, None, 9, "OLD", dt.datetime(2023, 1, 1)),
+                                   (2, 0, None, 0, None, None)], METRICS_SCHEMA)
+    store.seed(records.flight_rows(records.checked_records(lines_of(spark, {"s3://b/1.csv": BATCH_1}))), stale)
+    objects = lines_of(spark, {"s3://b/bad.csv": BAD})
+    # Made-up notifications for the test: one rejected object, one not a .csv key, one invalid body.
+    events = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"bad.csv"}}}]}'),
+         (2, dt.datetime(2024, 1, 2), '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"x.txt"}}}]}'),
+         (3, dt.datetime(2024, 1, 3), "ping")],
+        "msg_id long, received_at timestamp_ntz, body string")
+    report = {r.msg_id: r.outcome for r in ingest.ingest_notifications(spark, store, events, objects).report.collect()}
+    assert report == {1: "failed", 2: "ignored", 3: "invalid_event"}
+    assert sorted(store.metrics().collect()) == sorted(stale.collect())
+    assert store.flights().count() == 5
