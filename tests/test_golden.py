@@ -146,3 +146,19 @@ def test_notifications(spark):
     assert all(parsed[i] == (None, False) for i in (3, 4, 5, 6, 7, 8))
     records_all = {(r.msg_id, r.record_index): r.uri for r in notifications.notification_records(events).collect()}
     assert records_all == {(1, 0): "s3://b/a b.csv", (2, 0): "s3://b/a b.csv", (2, 1): "s3://c/x=y.csv"}
+
+
+def test_results_do_not_depend_on_the_session_zone(spark):
+    lines = lines_of(spark, {"s3://b/batch_1.csv": BATCH_1, "s3://b/batch_2.csv": BATCH_2})
+    original = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata", "Pacific/Chatham"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            typed = sorted(records.type_records(records.read_records(lines)).collect())
+            snap = summary.summarize(records.flight_rows(records.checked_records(lines))).collect()
+            body = report.summary_response(summary.summarize(records.flight_rows(records.checked_records(lines)))).first().body
+            seen.append((typed, snap, body))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert all(s == seen[0] for s in seen)
