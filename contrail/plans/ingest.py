@@ -218,8 +218,13 @@ def ingest_notifications(
     loads = outcomes.where(F.col("outcome") == OUTCOME_LOADED).select(
         F.row_number().over(_arrival_order()).alias("seq"), "msg_id", "uri"
     )
+    load_count = loads.count()
+    deliveries = loads.select("uri")
+    if load_count <= BROADCAST_LOOKUP_LIMIT:
+        deliveries = F.broadcast(deliveries)
     accepted_rows = staged.where("is_data").join(verdicts.where("accepted").select("uri"), "uri", "left_semi")
-    store.write_flights(batch, flight_rows(accepted_rows.join(F.broadcast(loads.select("uri")), "uri")))
+    # One copy of an object's rows per delivery that loads it.
+    store.write_flights(batch, flight_rows(accepted_rows.join(deliveries, "uri")))
 
     if keep_history:
         state = store.summary_state()
@@ -231,8 +236,7 @@ def ingest_notifications(
         )
         store.write_batch("snapshot_history", batch, history.withColumn("updated_at", _as_of_col(as_of)))
     # Failed and ignored messages change nothing: without a load, id 1 stays as it was.
-    loaded_any = loads.limit(1).count() > 0
-    store.commit(batch, _refresh(store, batch, as_of, replace=loaded_any), *(source or ()))
+    store.commit(batch, _refresh(store, batch, as_of, replace=load_count > 0), *(source or ()))
     return BatchResult(batch, outcomes.select("msg_id", "uri", "outcome", "rows_loaded"))
 
 
