@@ -266,3 +266,43 @@ class FlightStore:
         self.advance_summary(batch)
         self.commit(batch, metrics)
         return batch
+
+
+def consolidate(store: FlightStore, new_root: str, target_rows_per_file: int = 5_000_000) -> FlightStore:
+    """Write the committed contents of ``store`` as a fresh store at ``new_root``.
+
+    A store that has taken many batches (a stream runs one per micro-batch)
+    holds one directory per batch in every table, and every read lists them.
+    The new store holds everything in batch 0: the flights rewritten into
+    files of about ``target_rows_per_file`` rows, the summary state (with the
+    known transponders as one table), the current flight_metrics, every
+    verdict and every commit marker (so streams that wrote to the old store
+    still recognise their committed micro-batches). Nothing is removed from
+    the old store; switch readers and writers to the new root.
+    """
+    spark = store.spark
+    fresh = FlightStore(spark, new_root)
+    if fresh.exists():
+        raise ValueError(f"{new_root} already holds a store")
+    state = store.summary_state()
+    if state is None:
+        store.advance_summary(store.committed_batch())
+        state = store.summary_state()
+    totals, destinations, known = state
+    (
+        store.flights()
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", target_rows_per_file)
+        .parquet(fresh.path("flights", 0))
+    )
+    fresh._write("summary_transponders", 0, known)
+    fresh._write("summary_destinations", 0, destinations)
+    fresh._write("summary_totals", 0, totals)
+    fresh._write("verdicts", 0, store.verdicts().drop(BATCH))
+    metrics = store.metrics()
+    fresh._write("flight_metrics", 0, metrics)
+    markers = store._read("commits").where(store._committed_filter()).drop(BATCH)
+    fresh._write("commits", 0, markers)
+    fresh._committed = 0
+    fresh._state_batches.add(0)
+    return fresh

@@ -234,3 +234,21 @@ def test_notifications_without_a_load_keep_the_snapshot(spark, scratch):
     assert report == {1: "failed", 2: "ignored", 3: "invalid_event"}
     assert sorted(store.metrics().collect()) == sorted(stale.collect())
     assert store.flights().count() == 5
+
+
+def test_consolidated_store_reads_the_same_and_keeps_loading(spark, scratch):
+    from contrail.plans.store import consolidate
+
+    store = FlightStore(spark, f"{scratch}/old")
+    for objects in ({"s3://b/1.csv": BATCH_1}, {"s3://b/2.csv": BATCH_2}, {"s3://b/bad.csv": BAD}):
+        ingest.load_landed(spark, store, lines_of(spark, objects), source=("s", len(objects)))
+    fresh = consolidate(store, f"{scratch}/new")
+    reopened = FlightStore(spark, f"{scratch}/new")
+    assert sorted(reopened.flights().collect()) == sorted(store.flights().collect())
+    assert sorted(reopened.metrics().collect()) == sorted(store.metrics().collect())
+    assert reopened.verdicts().count() == store.verdicts().count() == 3
+    assert reopened.committed_source_batch("s", 1)
+    ingest.load_landed(spark, fresh, lines_of(spark, {"s3://b/3.csv": BATCH_1}))
+    got = fresh.metrics().where("id = 1").drop("updated_at").first()
+    assert got == summary.summarize(fresh.flights()).drop("updated_at").first()
+    assert fresh.flights().count() == 12
