@@ -5,7 +5,8 @@ an empty flight_metrics table. A store that already holds data is left as it
 is. The tables are then registered in the session catalog (``CREATE TABLE IF
 NOT EXISTS``, never altering an existing entry), partitioned by the load batch
 over the store's directories, with the declared NOT NULL columns recorded as a
-table property because Parquet tables do not keep them.
+table property because Parquet tables do not keep them. The catalog tables
+show every written attempt; the store's readers show committed ones only.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.plans.store import BATCH, FlightStore
+from contrail.plans.store import ATTEMPT, BATCH, FlightStore
 from contrail.schema import FLIGHTS_SCHEMA, METRICS_SCHEMA, ddl
 
 REQUIRED_PROPERTY = "contrail.required"
@@ -40,8 +41,9 @@ def create_store(spark: SparkSession, store: FlightStore) -> bool:
     """Publish empty tables as the first batch of a store that has none; True if created."""
     if store.exists():
         return False
-    store.write_flights(0, spark.createDataFrame([], FLIGHTS_SCHEMA))
-    store.commit(0, spark.createDataFrame([], METRICS_SCHEMA))
+    batch = store.begin()
+    store.write_flights(batch, spark.createDataFrame([], FLIGHTS_SCHEMA))
+    store.commit(batch, spark.createDataFrame([], METRICS_SCHEMA))
     return True
 
 
@@ -57,8 +59,8 @@ def register_tables(spark: SparkSession, store: FlightStore, database: str) -> N
         if key:
             props += f", '{KEY_PROPERTY}' = '{key}'"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(schema)}, `{BATCH}` BIGINT) "
-            f"USING parquet PARTITIONED BY (`{BATCH}`) LOCATION '{store.path(name)}' "
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(schema)}, `{BATCH}` BIGINT, `{ATTEMPT}` STRING) "
+            f"USING parquet PARTITIONED BY (`{BATCH}`, `{ATTEMPT}`) LOCATION '{store.path(name)}' "
             f"TBLPROPERTIES ({props})"
         )
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")

@@ -43,9 +43,8 @@ class BatchResult:
 
 
 def _stage(spark: SparkSession, store: FlightStore, batch: int, judged: DataFrame) -> DataFrame:
-    path = store.path("staging", batch)
-    judged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    store.write_batch("staging", batch, judged)
+    return store.read_batch("staging", batch)
 
 
 def _refresh(store: FlightStore, batch: int, as_of: dt.datetime | str, replace: bool = True) -> DataFrame:
@@ -73,7 +72,7 @@ def load_landed(
 
     Report: uri, accepted, rows_loaded (its data lines if accepted, else 0).
     """
-    batch = store.next_batch() if batch is None else batch
+    batch = store.begin(batch)
     staged = _stage(spark, store, batch, judged_lines(lines.where(is_eligible(F.col("uri"))))).where(
         is_eligible(F.col("uri"))
     )
@@ -101,7 +100,7 @@ def load_lines_quarantined(
 
     Report: uri, line_no, loaded, reasons (empty when loaded), one row per data line.
     """
-    batch = store.next_batch() if batch is None else batch
+    batch = store.begin(batch)
     staged = _stage(spark, store, batch, judged_lines(lines.where(is_eligible(F.col("uri"))))).where("is_data")
     good = F.size("reasons") == 0
     store.write_verdicts(batch, verdicts_of(staged.withColumn("is_data", F.lit(True))))
@@ -205,7 +204,7 @@ def ingest_notifications(
 
     Report: msg_id, uri, outcome, rows_loaded.
     """
-    batch = store.next_batch() if batch is None else batch
+    batch = store.begin(batch)
     notified = _notified(events)
     wanted = notified.where(F.col("valid") & F.col("key").endswith(".csv")).select("uri")
     staged = _stage(spark, store, batch, judged_lines(_objects_for(objects, wanted)))
@@ -302,7 +301,7 @@ def ingest_single_event(
     was; on 200 the object's rows are appended and snapshot id 1 is replaced.
     Returns one row: msg_id, status, rows_loaded, row_count.
     """
-    batch = store.next_batch()
+    batch = store.begin()
     notified = _notified(event)
     wanted = notified.where("valid").select("uri")
     staged = _stage(spark, store, batch, judged_lines(_objects_for(objects, wanted)))

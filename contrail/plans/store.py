@@ -1,25 +1,28 @@
 """A flights history and its summary snapshot, published batch by batch.
 
-Plain Parquet has no transactions, so the store orders its writes. Batch N
-writes, in this order:
-
-1. ``verdicts/batch=N`` and ``quarantine/batch=N`` (what was judged),
-2. ``flights/batch=N`` (accepted rows),
-3. ``flight_metrics/batch=N`` (the whole flight_metrics table after N),
-4. ``commits/batch=N`` (one row) -- the commit.
-
-Every write overwrites its own batch directory, so a replayed batch replaces
-its earlier partial output instead of adding to it. Readers take the highest
-committed N and see ``flights`` batches up to N and the metrics version N;
-anything a crashed batch left behind stays invisible until the batch is rerun.
-
-The store has one writer at a time (a batch job or a stream); the stream
-supplies N from its own batch id, batch jobs use the last committed N plus one.
+Plain Parquet has no transactions, so the store orders its writes and never
+rewrites anything. Every write of batch N goes to a fresh attempt directory,
+``TABLE/batch=N/attempt=A``, in this order:
+
+1. staged lines and ``verdicts`` / ``quarantine`` (what was judged),
+2. ``flights`` (accepted rows),
+3. the summary state and ``flight_metrics`` (the whole table after N),
+4. ``commits`` (one row) -- the commit of attempt A of batch N.
+
+Readers take the committed (batch, attempt) pairs from ``commits`` and read
+only those directories (``batch`` and ``attempt`` are partition columns, so
+the rest is pruned). A crashed attempt leaves files that no reader sees; the
+retry writes a new attempt beside them. Nothing is deleted or overwritten,
+which also suits object stores.
+
+The store has one writer at a time (a batch job or a stream); batch numbers
+are the last committed number plus one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,8 @@ from pyspark.sql import types as T
 from contrail.schema import FLIGHTS_SCHEMA, METRICS_SCHEMA
 
 BATCH = "batch"
+ATTEMPT = "attempt"
+KEYS = [BATCH, ATTEMPT]
 
 VERDICTS_SCHEMA = T.StructType(
     [
@@ -79,8 +84,8 @@ TABLE_SCHEMAS = {
 }
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+def _with_keys(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
 
 
 _UNKNOWN = object()
@@ -89,40 +94,58 @@ _UNKNOWN = object()
 class FlightStore:
     """Batch-published Parquet tables under one root path.
 
-    The instance that writes remembers the last batch it committed, so a load
-    does not ask the commit table again for every step; readers in other
-    sessions open their own instance and read the commit table once.
+    The writing instance remembers the attempt it writes for each batch and
+    the last batch it committed, so a load does not ask the commit table again
+    for every step; readers in other sessions open their own instance.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._committed = _UNKNOWN
+        self._attempts: dict[int, str] = {}
+        self._committed_attempts: dict[int, str] = {}
         self._state_batches: set[int] = set()
 
-    def path(self, table: str, batch: int | None = None) -> str:
+    def path(self, table: str, batch: int | None = None, attempt: str | None = None) -> str:
         base = f"{self.root}/{table}"
-        return base if batch is None else f"{base}/{BATCH}={batch}"
+        if batch is None:
+            return base
+        return f"{base}/{BATCH}={batch}" + ("" if attempt is None else f"/{ATTEMPT}={attempt}")
+
+    def attempt(self, batch: int) -> str:
+        """This writer's attempt id for ``batch`` (new on first use)."""
+        return self._attempts.setdefault(batch, uuid.uuid4().hex[:16])
+
+    def begin(self, batch: int | None = None) -> int:
+        """Start a new attempt of ``batch`` (default: the next batch) and return its number.
+
+        Whatever an earlier, uncommitted attempt wrote stays unread.
+        """
+        batch = self.next_batch() if batch is None else batch
+        self._attempts[batch] = uuid.uuid4().hex[:16]
+        self._state_batches.discard(batch)
+        return batch
 
     # -- reading -----------------------------------------------------------
 
     def _read(self, table: str) -> DataFrame:
-        """All written batches of a table (committed or not), with ``batch``."""
-        schema = _with_batch(TABLE_SCHEMAS[table])
+        """Every attempt ever written to a table (committed or not), with batch and attempt."""
+        schema = _with_keys(TABLE_SCHEMAS[table]) if table in TABLE_SCHEMAS else None
         try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(self.path(table))
         except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
+            if err.getCondition() != "PATH_NOT_FOUND" or schema is None:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def read_batch(self, table: str, batch: int) -> DataFrame:
-        """What one batch wrote to a table (committed or not)."""
-        return self.spark.read.parquet(self.path(table, batch))
+    def committed_pairs(self) -> DataFrame:
+        """(batch, attempt) of every committed batch."""
+        return self._read("commits").select(*KEYS)
 
-    def write_batch(self, table: str, batch: int, rows: DataFrame) -> None:
-        """Write one batch of an auxiliary table (staging, outcomes, history)."""
-        rows.write.mode("overwrite").parquet(self.path(table, batch))
+    def committed_batches(self) -> DataFrame:
+        return self.committed_pairs()
 
     def committed_batch(self) -> int | None:
         """Highest committed batch number, or None for a store never published to."""
@@ -135,44 +158,75 @@ class FlightStore:
         last = self.committed_batch()
         return 0 if last is None else last + 1
 
-    def _committed_filter(self) -> F.Column:
-        last = self._read("commits").select(F.max(BATCH)).scalar()
-        return F.col(BATCH) <= last
+    def _attempt_of(self, batch: int) -> str | None:
+        """The attempt to read for ``batch``: this writer's own, else the committed one."""
+        if batch in self._attempts:
+            return self._attempts[batch]
+        if batch not in self._committed_attempts:
+            row = self._read("commits").where(F.col(BATCH) == batch).select(ATTEMPT).first()
+            if row is None:
+                return None
+            self._committed_attempts[batch] = row[ATTEMPT]
+        return self._committed_attempts[batch]
+
+    def read_batch(self, table: str, batch: int) -> DataFrame:
+        """What one batch wrote to a table (this writer's attempt, or the committed one)."""
+        attempt = self._attempt_of(batch)
+        if attempt is None:
+            raise ValueError(f"batch {batch} of {self.root} has no attempt to read")
+        return self.spark.read.parquet(self.path(table, batch, attempt))
+
+    def _visible(self, rows: DataFrame, through: int | None = None) -> DataFrame:
+        """Rows of committed attempts, plus this writer's attempt of ``through``."""
+        pairs = self.committed_pairs()
+        if through is not None:
+            own = self.spark.createDataFrame([(through, self.attempt(through))], "batch long, attempt string")
+            pairs = pairs.where(F.col(BATCH) < through).unionByName(own)
+        return rows.join(pairs, KEYS, "left_semi")
 
     def flights(self, through: int | None = None) -> DataFrame:
-        """Flights rows, 16 columns: the committed ones, or every batch up to
-        ``through`` (for the writer of that batch, before it commits)."""
-        visible = self._committed_filter() if through is None else F.col(BATCH) <= through
-        return self._read("flights").where(visible).select(*FLIGHTS_SCHEMA.fieldNames())
+        """Flights rows, 16 columns: the committed ones, or those up to ``through``
+        including this writer's uncommitted attempt of it."""
+        return self._visible(self._read("flights"), through).select(*FLIGHTS_SCHEMA.fieldNames())
 
     def metrics(self) -> DataFrame:
         """The current flight_metrics table (zero rows before the first publish)."""
-        last = self._read("commits").select(F.max(BATCH)).scalar()
-        return self._read("flight_metrics").where(F.col(BATCH) == last).select(*METRICS_SCHEMA.fieldNames())
+        last = self.committed_batch()
+        if last is None:
+            return self.spark.createDataFrame([], METRICS_SCHEMA)
+        return self.read_batch("flight_metrics", last).select(*METRICS_SCHEMA.fieldNames())
 
     def verdicts(self) -> DataFrame:
         """Verdicts of every committed batch, with ``batch``."""
-        return self._read("verdicts").where(self._committed_filter())
+        return self._visible(self._read("verdicts")).drop(ATTEMPT)
 
     def quarantine(self) -> DataFrame:
         """Quarantined lines of every committed batch, with ``batch``."""
-        return self._read("quarantine").where(self._committed_filter())
+        return self._visible(self._read("quarantine")).drop(ATTEMPT)
+
+    def committed_rows(self, table: str) -> DataFrame:
+        """Rows of an auxiliary table (outcomes, history) from committed batches, with ``batch``."""
+        return self._visible(self._read(table)).drop(ATTEMPT)
 
     # -- writing -----------------------------------------------------------
 
-    def _write(self, table: str, batch: int, rows: DataFrame) -> None:
-        schema = TABLE_SCHEMAS[table]
-        conformed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        conformed.write.mode("overwrite").parquet(self.path(table, batch))
+    def write_batch(self, table: str, batch: int, rows: DataFrame) -> None:
+        """Write this writer's attempt of ``batch`` to a table (a new directory)."""
+        schema = TABLE_SCHEMAS.get(table)
+        if schema is not None:
+            rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        rows.write.mode("errorifexists").parquet(self.path(table, batch, self.attempt(batch)))
+
+    _write = write_batch
 
     def write_verdicts(self, batch: int, verdicts: DataFrame) -> None:
-        self._write("verdicts", batch, verdicts)
+        self.write_batch("verdicts", batch, verdicts)
 
     def write_quarantine(self, batch: int, lines: DataFrame) -> None:
-        self._write("quarantine", batch, lines)
+        self.write_batch("quarantine", batch, lines)
 
     def write_flights(self, batch: int, rows: DataFrame) -> None:
-        self._write("flights", batch, rows)
+        self.write_batch("flights", batch, rows)
 
     def commit(
         self,
@@ -181,39 +235,38 @@ class FlightStore:
         source: str | None = None,
         source_batch: int | None = None,
     ) -> None:
-        """Publish the flight_metrics version of ``batch``, then mark the batch committed.
+        """Publish the flight_metrics version of ``batch``, then mark the attempt committed.
 
         ``source`` and ``source_batch`` name the stream and micro-batch that
         produced the batch, so a replayed micro-batch can see it already landed.
         """
-        self._write("flight_metrics", batch, metrics)
+        self.write_batch("flight_metrics", batch, metrics)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         marker = self.spark.range(1).select(
             F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("committed_at"),
             F.lit(source).cast("string").alias("source"),
             F.lit(source_batch).cast("bigint").alias("source_batch"),
         )
-        self._write("commits", batch, marker)
+        self.write_batch("commits", batch, marker)
+        self._committed_attempts[batch] = self.attempt(batch)
         self._committed = batch if self._committed in (_UNKNOWN, None) else max(self._committed, batch)
 
     def committed_source_batch(self, source: str, source_batch: int) -> bool:
         """True when micro-batch ``source_batch`` of stream ``source`` already committed."""
-        done = self._read("commits").where(
-            (F.col("source") == source) & (F.col("source_batch") == source_batch)
-        )
+        done = self._read("commits").where((F.col("source") == source) & (F.col("source_batch") == source_batch))
         return done.limit(1).count() > 0
 
-    def committed_batches(self) -> DataFrame:
-        """Numbers of all committed batches (column ``batch``)."""
-        return self._read("commits").select(BATCH)
-
     def exists(self) -> bool:
         return self.committed_batch() is not None
 
-    def _has_batch(self, table: str, batch: int) -> bool:
-        if table == "summary_totals" and batch in self._state_batches:
+    def _has_state(self, batch: int) -> bool:
+        if batch in self._state_batches:
             return True
-        return self._read(table).where(F.col(BATCH) == batch).select(BATCH).limit(1).count() > 0
+        attempt = self._attempt_of(batch)
+        if attempt is None:
+            return False
+        found = self._read("summary_totals").where((F.col(BATCH) == batch) & (F.col(ATTEMPT) == attempt))
+        return found.limit(1).count() > 0
 
     def advance_summary(self, batch: int) -> tuple[DataFrame, DataFrame]:
         """Summary state (totals, destinations) after ``batch``, written beside it.
@@ -225,20 +278,14 @@ class FlightStore:
         from contrail.operators.state import initial_state, merge_state
 
         previous = self.committed_batch()
-        if previous is not None and self._has_batch("summary_totals", previous):
-            rows = self._read("flights").where(F.col(BATCH) == batch).select(*FLIGHTS_SCHEMA.fieldNames())
-            known = self._read("summary_transponders").where(F.col(BATCH) <= previous)
-            state = merge_state(
-                self.read_batch("summary_totals", previous),
-                self.read_batch("summary_destinations", previous),
-                known,
-                rows,
-            )
+        if previous is not None and self._has_state(previous):
+            totals, destinations, known = self.summary_state()
+            state = merge_state(totals, destinations, known, self.read_batch("flights", batch))
         else:
             state = initial_state(self.flights(through=batch))
-        self._write("summary_transponders", batch, state.new_transponders)
-        self._write("summary_destinations", batch, state.destinations)
-        self._write("summary_totals", batch, state.totals)
+        self.write_batch("summary_transponders", batch, state.new_transponders)
+        self.write_batch("summary_destinations", batch, state.destinations)
+        self.write_batch("summary_totals", batch, state.totals)
         self._state_batches.add(batch)
         return self.read_batch("summary_totals", batch), self.read_batch("summary_destinations", batch)
 
@@ -246,9 +293,9 @@ class FlightStore:
         """Committed summary state: totals, destinations and the known transponders,
         or None when the store has none yet."""
         previous = self.committed_batch()
-        if previous is None or not self._has_batch("summary_totals", previous):
+        if previous is None or not self._has_state(previous):
             return None
-        known = self._read("summary_transponders").where(F.col(BATCH) <= previous).select("icao")
+        known = self._visible(self._read("summary_transponders")).select("icao")
         return (
             self.read_batch("summary_totals", previous),
             self.read_batch("summary_destinations", previous),
@@ -261,7 +308,7 @@ class FlightStore:
         The history's summary state is built here, once, so later loads only
         merge their own rows.
         """
-        batch = self.next_batch()
+        batch = self.begin()
         self.write_flights(batch, flights)
         self.advance_summary(batch)
         self.commit(batch, metrics)
@@ -286,23 +333,22 @@ def consolidate(store: FlightStore, new_root: str, target_rows_per_file: int = 5
         raise ValueError(f"{new_root} already holds a store")
     state = store.summary_state()
     if state is None:
-        store.advance_summary(store.committed_batch())
-        state = store.summary_state()
+        raise ValueError(f"{store.root} keeps no summary state to carry over")
     totals, destinations, known = state
+    attempt = fresh.attempt(0)
     (
         store.flights()
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", target_rows_per_file)
-        .parquet(fresh.path("flights", 0))
+        .parquet(fresh.path("flights", 0, attempt))
     )
-    fresh._write("summary_transponders", 0, known)
-    fresh._write("summary_destinations", 0, destinations)
-    fresh._write("summary_totals", 0, totals)
-    fresh._write("verdicts", 0, store.verdicts().drop(BATCH))
-    metrics = store.metrics()
-    fresh._write("flight_metrics", 0, metrics)
-    markers = store._read("commits").where(store._committed_filter()).drop(BATCH)
-    fresh._write("commits", 0, markers)
+    fresh.write_batch("summary_transponders", 0, known)
+    fresh.write_batch("summary_destinations", 0, destinations)
+    fresh.write_batch("summary_totals", 0, totals)
+    fresh.write_batch("verdicts", 0, store.verdicts().drop(BATCH))
+    fresh.write_batch("flight_metrics", 0, store.metrics())
+    fresh.write_batch("commits", 0, store._visible(store._read("commits")).drop(*KEYS))
     fresh._committed = 0
+    fresh._committed_attempts[0] = attempt
     fresh._state_batches.add(0)
     return fresh

@@ -22,14 +22,15 @@ STAGED_SUFFIX = ".txt"
 
 
 def stage_extracts(spark: SparkSession, extract_root: str, staged_root: str) -> None:
-    """Decompress every extract under ``extract_root`` into CSV files under ``staged_root``."""
+    """Decompress every extract under ``extract_root`` into CSV files under ``staged_root``,
+    a folder that must not exist yet."""
     lines = read_landing(spark, extract_root, suffix=EXTRACT_SUFFIX)
     source = F.regexp_replace(F.col("uri"), r"\.gz$", "")
     (
         lines.select(source.alias(SOURCE), "line_no", "text")
         .sortWithinPartitions(SOURCE, "line_no")
         .select(SOURCE, "text")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", 0)
         .partitionBy(SOURCE)
         .text(staged_root)

@@ -98,5 +98,4 @@ def start_notification_ingest(
 
 def notification_report(store: FlightStore) -> DataFrame:
     """msg_id, uri, outcome, rows_loaded of every notification handled so far."""
-    outcomes = store.spark.read.parquet(store.path("outcomes"))
-    return outcomes.join(store.committed_batches(), "batch", "left_semi").select("msg_id", "uri", "outcome", "rows_loaded")
+    return store.committed_rows("outcomes").select("msg_id", "uri", "outcome", "rows_loaded")

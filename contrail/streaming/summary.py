@@ -4,9 +4,10 @@ Both keep their running state in the stream's checkpointed state store, keyed
 by the case-folded destination (partial aggregation runs before the shuffle,
 so a hot destination sends one row per task). Every micro-batch emits the
 complete per-destination table, which is small (one row per airport), and a
-``foreachBatch`` sink publishes the view for that micro-batch as its own
-directory; readers take the newest one, so a replayed micro-batch simply
-rewrites its own version.
+``foreachBatch`` sink publishes the view for that micro-batch in a directory
+of its own (``version=N/attempt=A``); readers take the newest version, and a
+replayed micro-batch adds an equal attempt beside the first instead of
+rewriting anything.
 
 The summary keeps exact counts and maxima; the distinct-transponder count is
 estimated from HyperLogLog sketches (one per destination, merged at read
@@ -15,6 +16,8 @@ time), because exact distinct counts cannot be kept in streaming state.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,18 +40,23 @@ def _per_destination(flights: DataFrame, with_sketch: bool) -> DataFrame:
     return flights.groupBy(fold_key(F.col("destination")).alias("destination")).agg(*aggs)
 
 
+ATTEMPT = "attempt"
+
+
 def _publish(path: str, view):
     def write(batch: DataFrame, micro_batch: int) -> None:
-        view(batch).write.mode("overwrite").parquet(f"{path}/{VERSION}={micro_batch}")
+        target = f"{path}/{VERSION}={micro_batch}/{ATTEMPT}={uuid.uuid4().hex[:16]}"
+        view(batch).write.mode("errorifexists").parquet(target)
 
     return write
 
 
 def latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest published version of a view."""
+    """The newest published version of a view (one attempt of it)."""
     versions = spark.read.parquet(path)
-    newest = versions.select(F.max(VERSION)).scalar()
-    return versions.where(F.col(VERSION) == newest).drop(VERSION)
+    newest = versions.select(F.max(F.struct(VERSION, ATTEMPT))).scalar()
+    chosen = (F.col(VERSION) == newest.getField(VERSION)) & (F.col(ATTEMPT) == newest.getField(ATTEMPT))
+    return versions.where(chosen).drop(VERSION, ATTEMPT)
 
 
 def _start(counts: DataFrame, out: str, checkpoint: str, view, available_now: bool, interval: str | None):

@@ -65,7 +65,7 @@ def test_loading_twice_doubles_only_row_count(spark, scratch):
     assert _snapshot(store) == (first[0] * 2, first[1], first[2])
 
 
-def test_uncommitted_batch_is_invisible_and_replay_replaces_it(spark, scratch):
+def test_uncommitted_attempt_is_invisible_and_a_retry_supersedes_it(spark, scratch):
     store = FlightStore(spark, scratch)
     ingest.load_landed(spark, store, lines_of(spark, {"s3://b/batch_1.csv": BATCH_1}))
     partial = records.flight_rows(records.checked_records(lines_of(spark, {"s3://b/batch_2.csv": BATCH_2})))
