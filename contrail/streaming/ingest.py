@@ -8,7 +8,7 @@ same batch jobs as :mod:`contrail.plans.ingest`. Exactly-once holds end to end:
   micro-batch replayed after a crash between the store commit and the
   checkpoint commit is recognised and skipped;
 * a crash before the store commit leaves nothing visible, and the replay
-  overwrites the batch's partial output;
+  writes a new attempt of the batch beside the abandoned one;
 * objects already loaded by an earlier committed batch are dropped by an
   anti-join on uri, so a file rewritten at a loaded path is not loaded again.
 """
