@@ -91,6 +91,11 @@ def _with_keys(schema: T.StructType) -> T.StructType:
 _UNKNOWN = object()
 
 
+def new_attempt_id() -> str:
+    """A fresh attempt id; the leading letter keeps partition inference reading it as text."""
+    return "a" + uuid.uuid4().hex[:15]
+
+
 class FlightStore:
     """Batch-published Parquet tables under one root path.
 
@@ -115,7 +120,7 @@ class FlightStore:
 
     def attempt(self, batch: int) -> str:
         """This writer's attempt id for ``batch`` (new on first use)."""
-        return self._attempts.setdefault(batch, uuid.uuid4().hex[:16])
+        return self._attempts.setdefault(batch, new_attempt_id())
 
     def begin(self, batch: int | None = None) -> int:
         """Start a new attempt of ``batch`` (default: the next batch) and return its number.
@@ -123,7 +128,7 @@ class FlightStore:
         Whatever an earlier, uncommitted attempt wrote stays unread.
         """
         batch = self.next_batch() if batch is None else batch
-        self._attempts[batch] = uuid.uuid4().hex[:16]
+        self._attempts[batch] = new_attempt_id()
         self._state_batches.discard(batch)
         return batch
 

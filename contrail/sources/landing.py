@@ -100,11 +100,18 @@ class FileRange(InputPartition):
         self.path, self.uri, self.start, self.end = path, uri, start, end
 
 
+# Hadoop-style schemes for object stores, and the scheme Arrow knows them by.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
 def _filesystem(root: str):
     from pyarrow import fs as pafs
 
+    if root.startswith("file:") and not root.startswith("file://"):
+        root = "file://" + root[len("file:"):]
     if "://" in root and not root.startswith("file://"):
-        return pafs.FileSystem.from_uri(root)
+        scheme, rest = root.split("://", 1)
+        return pafs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{rest}")
     local = root[len("file://"):] if root.startswith("file://") else root
     return pafs.LocalFileSystem(), posixpath.abspath(local)
 

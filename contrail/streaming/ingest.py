@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.plans.ingest import ingest_notifications, load_landed
+from contrail.plans.ingest import ingest_notifications, load_landed, load_lines_quarantined
 from contrail.plans.store import FlightStore
 from contrail.schema import DEFAULT_AS_OF
 from contrail.sources.landing import stream_landing
@@ -47,21 +47,31 @@ def start_landing_ingest(
     as_of: dt.datetime | str = DEFAULT_AS_OF,
     available_now: bool = False,
     interval: str | None = None,
+    quarantine: bool = False,
 ) -> StreamingQuery:
-    """Load each new '.csv' file under ``landing_root`` once and whole."""
-    name = stream_id("landing", checkpoint)
+    """Load each new '.csv' file under ``landing_root`` once: whole (all-or-nothing),
+    or with ``quarantine`` line by line, bad lines going to the quarantine table."""
+    name = stream_id("landing-lines" if quarantine else "landing", checkpoint)
+    load = load_lines_quarantined if quarantine else load_landed
 
     def handle(files: DataFrame, micro_batch: int) -> None:
         if store.committed_source_batch(name, micro_batch):
             return
         loaded = store.verdicts().select("uri")
         fresh = files.join(loaded, "uri", "left_anti")
-        load_landed(spark, store, fresh, as_of, source=(name, micro_batch))
+        load(spark, store, fresh, as_of, source=(name, micro_batch))
 
     writer = stream_landing(spark, landing_root).writeStream.foreachBatch(handle)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
+def quarantine_report(store: FlightStore) -> DataFrame:
+    """uri, line_no, loaded, reasons of every data line the line-by-line stream judged."""
+    return store.committed_rows("staging").where("is_data").select(
+        "uri", "line_no", (F.size("reasons") == 0).alias("loaded"), "reasons"
+    )
+
+
 def landing_report(store: FlightStore) -> DataFrame:
     """uri, accepted, rows_loaded of every file the stream has judged."""
     return store.verdicts().select(

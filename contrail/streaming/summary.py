@@ -45,7 +45,7 @@ ATTEMPT = "attempt"
 
 def _publish(path: str, view):
     def write(batch: DataFrame, micro_batch: int) -> None:
-        target = f"{path}/{VERSION}={micro_batch}/{ATTEMPT}={uuid.uuid4().hex[:16]}"
+        target = f"{path}/{VERSION}={micro_batch}/{ATTEMPT}=a{uuid.uuid4().hex[:15]}"
         view(batch).write.mode("errorifexists").parquet(target)
 
     return write
