@@ -144,7 +144,6 @@ def notified_events(events: DataFrame) -> DataFrame:
     )
 
 
-_notified = notified_events
 
 
 # Up to this many named objects become a literal IN filter, pushed to the scan
@@ -156,16 +155,20 @@ BROADCAST_LOOKUP_LIMIT = 200_000
 
 
 def named_objects(
-    objects: DataFrame,
+    objects,
     uris: DataFrame,
     literal_limit: int = LITERAL_LOOKUP_LIMIT,
     broadcast_limit: int = BROADCAST_LOOKUP_LIMIT,
 ) -> DataFrame:
     """Lines of the objects whose uri is in ``uris``, read as narrowly as the set allows.
 
-    The set of names is counted first; its size picks the strategy, so
-    nothing unbounded is collected or broadcast.
+    ``objects`` is a DataFrame of lines (a table of landed objects) or a
+    :class:`contrail.sources.landing.LandingFolder`, which reads only the
+    named files. The set of names is counted first; its size picks the
+    strategy, so nothing unbounded is collected or broadcast.
     """
+    if hasattr(objects, "lines_of"):
+        return objects.lines_of(uris)
     names = uris.select("uri").where(F.col("uri").isNotNull()).distinct()
     count = names.count()
     if count <= literal_limit:
@@ -176,13 +179,12 @@ def named_objects(
     return objects.join(names, "uri", "left_semi")
 
 
-_objects_for = named_objects
 
 
 def verdicts_for(notified: DataFrame, objects: DataFrame, eligible_only: bool = True) -> DataFrame:
     """Verdicts of the objects that valid notifications name (read only those objects)."""
     wanted = notified.where("valid").select("uri")
-    return verdicts_of(judged_lines(_objects_for(objects, wanted)), eligible_only=eligible_only)
+    return verdicts_of(judged_lines(named_objects(objects, wanted)), eligible_only=eligible_only)
 
 
 def ingest_notifications(
@@ -201,14 +203,16 @@ def ingest_notifications(
     all-or-nothing; every delivery loads again. One store batch holds all of
     the loads; the snapshot history (summary after each load) is written beside
     it and the final snapshot replaces id 1. ``objects`` holds the lines of the
-    landed objects, ``(uri, line_no, text)``.
+    landed objects, ``(uri, line_no, text)``, or a landing folder
+    (:class:`contrail.sources.landing.LandingFolder`) from which only the named
+    objects are read.
 
     Report: msg_id, uri, outcome, rows_loaded.
     """
     batch = store.begin(batch)
-    notified = _notified(events)
+    notified = notified_events(events)
     wanted = notified.where(F.col("valid") & F.col("key").endswith(".csv")).select("uri")
-    staged = _stage(spark, store, batch, judged_lines(_objects_for(objects, wanted)))
+    staged = _stage(spark, store, batch, judged_lines(named_objects(objects, wanted)))
     store.write_verdicts(batch, verdicts_of(staged))
     verdicts = store.read_batch("verdicts", batch)
     outcomes = notification_outcomes(notified, verdicts)
@@ -303,9 +307,9 @@ def ingest_single_event(
     Returns one row: msg_id, status, rows_loaded, row_count.
     """
     batch = store.begin()
-    notified = _notified(event)
+    notified = notified_events(event)
     wanted = notified.where("valid").select("uri")
-    staged = _stage(spark, store, batch, judged_lines(_objects_for(objects, wanted)))
+    staged = _stage(spark, store, batch, judged_lines(named_objects(objects, wanted)))
     verdicts = verdicts_of(staged, eligible_only=False)
     answer = single_event_status(notified, verdicts, store.metrics(), history_row_count(store))
     store.write_batch("answers", batch, answer)

@@ -25,6 +25,8 @@ Options:
     uriScheme       scheme of the object uris, default 's3'
     uriPartition    take the uri from a ``NAME=VALUE`` folder instead of the path
     partitionBytes  target bytes of input per task, default 64 MiB
+    uris            JSON list of object uris: read only these objects (those
+                    that do not exist are skipped), without listing the folder
     splitBytes      plain files larger than this are read as byte ranges by
                     several tasks, default 128 MiB (0: never split)
 
@@ -125,6 +127,7 @@ class _Listing:
         self.partition_bytes = int(options.get("partitionBytes", 64 << 20))
         self.split_bytes = int(options.get("splitBytes", 128 << 20))
         self.ranges_only = options.get("rangesOnly", "false") == "true"
+        self.named = json.loads(options["uris"]) if options.get("uris") else None
 
     def splits(self, f: LandedFile) -> bool:
         return self.split_bytes > 0 and not f.path.endswith(".gz") and f.size > self.split_bytes
@@ -142,10 +145,23 @@ class _Listing:
             return None
         return f"{self.scheme}://{rel}"
 
+    def _named_files(self, filesystem, base) -> list[LandedFile]:
+        from pyarrow import fs as pafs
+
+        prefix = f"{self.scheme}://"
+        wanted = {u: f"{base}/{u[len(prefix):]}" for u in self.named if u.startswith(prefix)}
+        found = []
+        for uri, info in zip(wanted, filesystem.get_file_info(list(wanted.values()))):
+            if info.type == pafs.FileType.File:
+                found.append(LandedFile(info.path, uri, info.size or 0, info.mtime_ns or 0))
+        return sorted(found, key=lambda f: (f.mtime_ns, f.path))
+
     def files(self) -> list[LandedFile]:
         from pyarrow import fs as pafs
 
         filesystem, base = _filesystem(self.root)
+        if self.named is not None:
+            return self._named_files(filesystem, base)
         info = filesystem.get_file_info(base)
         if info.type == pafs.FileType.NotFound:
             return []
@@ -346,13 +362,16 @@ def read_landing(
     uri_partition: str | None = None,
     partition_bytes: int | None = None,
     split_bytes: int | None = None,
+    uris: list[str] | None = None,
 ) -> DataFrame:
     """Lines (uri, line_no, text) of every landed file under ``root`` whose name
-    ends with ``suffix``."""
+    ends with ``suffix``, or only of the objects ``uris`` names (any suffix)."""
     register(spark)
-    options = _options(root, suffix, uri_partition, partition_bytes)
+    options = _options(root, "" if uris is not None else suffix, uri_partition, partition_bytes)
     if split_bytes is not None:
         options["splitBytes"] = str(split_bytes)
+    if uris is not None:
+        options["uris"] = json.dumps(sorted(set(uris)))
     raw = spark.read.format(FORMAT).options(**options).load()
     listing = _Listing(options)
     ranges = sum(len(listing.ranges(f)) for f in listing.files() if listing.splits(f))
@@ -391,6 +410,24 @@ def stream_landing(
     return stream.select(*LINES_SCHEMA.fieldNames())
 
 
+class LandingFolder:
+    """Landed objects addressed by uri, for jobs that are told which objects to read.
+
+    ``lines_of`` reads exactly the named objects (a stat per name, no listing of
+    the folder) when there are at most ``max_named`` of them, and otherwise
+    reads the folder and keeps the named ones with a semi-join.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, max_named: int = 100_000):
+        self.spark, self.root, self.max_named = spark, root, max_named
+
+    def lines_of(self, uris: DataFrame) -> DataFrame:
+        names = uris.select("uri").where(F.col("uri").isNotNull()).distinct()
+        if names.count() <= self.max_named:
+            return read_landing(self.spark, self.root, uris=[r.uri for r in names.collect()])
+        return read_landing(self.spark, self.root, suffix="").join(names, "uri", "left_semi")
+
+
 def landing_path(root: str, uri: str) -> str:
     """Where an object lands: ``s3://BUCKET/KEY`` -> ``ROOT/BUCKET/KEY``."""
     rel = uri.split("://", 1)[1]

@@ -252,3 +252,23 @@ def test_consolidated_store_reads_the_same_and_keeps_loading(spark, scratch):
     got = fresh.metrics().where("id = 1").drop("updated_at").first()
     assert got == summary.summarize(fresh.flights()).drop("updated_at").first()
     assert fresh.flights().count() == 12
+
+
+def test_notifications_read_only_the_named_landed_files(spark, scratch):
+    from contrail.sources.landing import LandingFolder
+
+    root = f"{scratch}/landing"
+    _write_files(root, {"b/_1.csv": BATCH_1, "b/sub/2.csv": BATCH_2, "b/3.csv": BAD})
+    folder = LandingFolder(spark, root)
+    wanted = spark.createDataFrame([("s3://b/_1.csv",), ("s3://b/3.csv",), ("s3://b/none.csv",)], "uri string")
+    got = sorted({r.uri for r in folder.lines_of(wanted).collect()})
+    assert got == ["s3://b/3.csv", "s3://b/_1.csv"]
+    store = FlightStore(spark, f"{scratch}/store")
+    # Made-up notifications for the test.
+    events = spark.createDataFrame(
+        [(i, dt.datetime(2024, 1, i), '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"%s"}}}]}' % k)
+         for i, k in ((1, "_1.csv"), (2, "sub/2.csv"), (3, "3.csv"), (4, "gone.csv"), (5, "_1.csv"))],
+        "msg_id long, received_at timestamp_ntz, body string")
+    report = {r.msg_id: (r.outcome, r.rows_loaded) for r in ingest.ingest_notifications(spark, store, events, folder).report.collect()}
+    assert report == {1: ("loaded", 5), 2: ("loaded", 2), 3: ("failed", 0), 4: ("failed", 0), 5: ("loaded", 5)}
+    assert store.flights().count() == 12
