@@ -43,7 +43,9 @@ def blank_to_null(text: Column) -> Column:
 
 
 def finite_double(text: Column) -> Column:
-    """double of a decimal or exponent number with a finite value; NULL otherwise."""
+    """double of a decimal or exponent number with a finite value; NULL otherwise
+    (an empty field included)."""
+    text = blank_to_null(text)
     value = text.try_cast("double")
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(text.rlike(_NUMBER_SHAPE) & finite, value)

@@ -27,7 +27,7 @@ from contrail.operators.replay import summaries_after_loads
 from contrail.operators.state import summary_from_state
 from contrail.operators.summary import replace_snapshot
 from contrail.plans.store import FlightStore
-from contrail.schema import CURRENT_SNAPSHOT_ID, DEFAULT_AS_OF, FIELD_NAMES, METRICS_SCHEMA
+from contrail.schema import CURRENT_SNAPSHOT_ID, DEFAULT_AS_OF, FIELD_NAMES
 from contrail.sources.notifications import parse_notifications
 
 OUTCOME_LOADED = "loaded"
@@ -322,7 +322,3 @@ def ingest_single_event(
     store.write_flights(batch, flight_rows(staged.where("is_data").join(F.broadcast(uris), "uri")))
     store.commit(batch, _refresh(store, batch, as_of))
     return answer
-
-
-def empty_metrics(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], METRICS_SCHEMA)

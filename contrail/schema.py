@@ -75,8 +75,6 @@ LINES_SCHEMA = T.StructType(
     ]
 )
 
-RAW_FIELDS_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in FIELD_NAMES])
-
 
 def ddl(schema: T.StructType) -> str:
     """Column list for CREATE TABLE, with NOT NULL on required columns."""

@@ -426,13 +426,3 @@ class LandingFolder:
         if names.count() <= self.max_named:
             return read_landing(self.spark, self.root, uris=[r.uri for r in names.collect()])
         return read_landing(self.spark, self.root, suffix="").join(names, "uri", "left_semi")
-
-
-def landing_path(root: str, uri: str) -> str:
-    """Where an object lands: ``s3://BUCKET/KEY`` -> ``ROOT/BUCKET/KEY``."""
-    rel = uri.split("://", 1)[1]
-    return f"{root.rstrip('/')}/{rel}"
-
-
-def describe_offset(offset: dict) -> str:
-    return json.dumps(offset, sort_keys=True)
