@@ -119,22 +119,24 @@ def metrics_upsert(
     return refresh_snapshot(spark, flights_table(spark, tables_dir), metrics_table(spark, tables_dir), store.root, as_of)
 
 
-def flight_append(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """flights after appending every accepted landed object (the objects of flight_lines)."""
+def flight_append(spark: SparkSession, tables_dir: str, store: FlightStore | None = None) -> DataFrame:
+    """flights after appending every accepted landed object (the objects of flight_lines).
+
+    ``store`` holds the existing history (default: the given tables, adopted)."""
     from contrail.plans.ingest import load_landed
 
-    store = adopt_tables(spark, tables_dir, store_root)
+    store = store or adopt_tables(spark, tables_dir)
     load_landed(spark, store, lines_table(spark, tables_dir))
     return store.flights()
 
 
 def notified_file_ingest(
-    spark: SparkSession, tables_dir: str, store_root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession, tables_dir: str, store: FlightStore | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Outcome of every notification of object_events, handled in arrival order."""
     from contrail.plans.ingest import ingest_notifications
 
-    store = adopt_tables(spark, tables_dir, store_root)
+    store = store or adopt_tables(spark, tables_dir)
     result = ingest_notifications(
         spark, store, table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir), as_of
     )
@@ -142,12 +144,12 @@ def notified_file_ingest(
 
 
 def snapshot_history(
-    spark: SparkSession, tables_dir: str, store_root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession, tables_dir: str, store: FlightStore | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The summary after each successful notified load, in notification order."""
     from contrail.plans.ingest import ingest_notifications
 
-    store = adopt_tables(spark, tables_dir, store_root)
+    store = store or adopt_tables(spark, tables_dir)
     result = ingest_notifications(
         spark, store, table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir), as_of
     )
@@ -157,7 +159,7 @@ def snapshot_history(
     )
 
 
-def single_event_ingest(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def single_event_ingest(spark: SparkSession, tables_dir: str, store: FlightStore | None = None) -> DataFrame:
     """The entry point's answer for every notification, each applied alone to the
     given tables: msg_id, status, rows_loaded, row_count.
 
@@ -168,7 +170,7 @@ def single_event_ingest(spark: SparkSession, tables_dir: str, store_root: str |
     """
     from contrail.plans.ingest import history_row_count, notified_events, single_event_status, verdicts_for
 
-    store = adopt_tables(spark, tables_dir, store_root)
+    store = store or adopt_tables(spark, tables_dir)
     notified = notified_events(table(spark, tables_dir, "object_events"))
     verdicts = verdicts_for(notified, lines_table(spark, tables_dir), eligible_only=False)
     return single_event_status(notified, verdicts, store.metrics(), history_row_count(store))

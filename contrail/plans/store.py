@@ -104,9 +104,11 @@ class FlightStore:
     for every step; readers in other sessions open their own instance.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: FlightStore | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
+        self._base_batch = None if base is None else base.committed_batch()
         self._committed = _UNKNOWN
         self._attempts: dict[int, str] = {}
         self._committed_attempts: dict[int, str] = {}
@@ -134,16 +136,34 @@ class FlightStore:
 
     # -- reading -----------------------------------------------------------
 
-    def _read(self, table: str) -> DataFrame:
-        """Every attempt ever written to a table (committed or not), with batch and attempt."""
+    def _read_own(self, table: str) -> DataFrame | None:
         schema = _with_keys(TABLE_SCHEMAS[table]) if table in TABLE_SCHEMAS else None
         try:
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)
             return reader.parquet(self.path(table))
         except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND" or schema is None:
+            if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schema)
+            return None if schema is None else self.spark.createDataFrame([], schema)
+
+    def _read_all(self, table: str) -> DataFrame | None:
+        own = self._read_own(table)
+        if self.base is None or self._base_batch is None:
+            return own
+        inherited = self.base._read_all(table)
+        if inherited is not None:
+            inherited = inherited.where(F.col(BATCH) <= self._base_batch)
+        if own is None or inherited is None:
+            return own if inherited is None else inherited
+        return inherited.unionByName(own, allowMissingColumns=True)
+
+    def _read(self, table: str) -> DataFrame:
+        """Every attempt ever written to a table (committed or not), with batch and
+        attempt; for a fork, the base's batches up to the fork point as well."""
+        rows = self._read_all(table)
+        if rows is None:
+            raise ValueError(f"{self.root} has no table {table}")
+        return rows
 
     def committed_pairs(self) -> DataFrame:
         """(batch, attempt) of every committed batch."""
@@ -159,12 +179,27 @@ class FlightStore:
             self._committed = None if row is None or row["n"] is None else int(row["n"])
         return self._committed
 
+    def fork(self, root: str) -> FlightStore:
+        """A new store at ``root`` that starts from this store's committed state.
+
+        The fork reads this store's files up to its current committed batch
+        and writes only under its own root, so forking copies nothing and this
+        store is never changed by the fork.
+        """
+        return FlightStore(self.spark, root, base=self)
+
     def next_batch(self) -> int:
         last = self.committed_batch()
         return 0 if last is None else last + 1
 
+    def _inherits(self, batch: int) -> bool:
+        """True when ``batch`` belongs to the base store this store was forked from."""
+        return self._base_batch is not None and batch <= self._base_batch and batch not in self._attempts
+
     def _attempt_of(self, batch: int) -> str | None:
         """The attempt to read for ``batch``: this writer's own, else the committed one."""
+        if self._inherits(batch):
+            return self.base._attempt_of(batch)
         if batch in self._attempts:
             return self._attempts[batch]
         if batch not in self._committed_attempts:
@@ -176,6 +211,8 @@ class FlightStore:
 
     def read_batch(self, table: str, batch: int) -> DataFrame:
         """What one batch wrote to a table (this writer's attempt, or the committed one)."""
+        if self._inherits(batch):
+            return self.base.read_batch(table, batch)
         attempt = self._attempt_of(batch)
         if attempt is None:
             raise ValueError(f"batch {batch} of {self.root} has no attempt to read")

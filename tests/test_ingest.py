@@ -272,3 +272,18 @@ def test_notifications_read_only_the_named_landed_files(spark, scratch):
     report = {r.msg_id: (r.outcome, r.rows_loaded) for r in ingest.ingest_notifications(spark, store, events, folder).report.collect()}
     assert report == {1: ("loaded", 5), 2: ("loaded", 2), 3: ("failed", 0), 4: ("failed", 0), 5: ("loaded", 5)}
     assert store.flights().count() == 12
+
+
+def test_fork_reads_its_base_and_writes_only_its_own(spark, scratch):
+    base = FlightStore(spark, f"{scratch}/base")
+    ingest.load_landed(spark, base, lines_of(spark, {"s3://b/1.csv": BATCH_1}))
+    fork = base.fork(f"{scratch}/fork")
+    assert fork.flights().count() == 5 and fork.committed_batch() == base.committed_batch()
+    ingest.load_landed(spark, fork, lines_of(spark, {"s3://b/2.csv": BATCH_2}))
+    assert fork.flights().count() == 7 and base.flights().count() == 5
+    got = fork.metrics().where("id = 1").drop("updated_at").first()
+    assert got == summary.summarize(fork.flights()).drop("updated_at").first()
+    assert FlightStore(spark, f"{scratch}/base").flights().count() == 5
+    other = base.fork(f"{scratch}/fork2")
+    ingest.load_landed(spark, other, lines_of(spark, {"s3://b/bad.csv": BAD}))
+    assert other.flights().count() == 5 and {r.uri for r in other.verdicts().collect()} == {"s3://b/1.csv", "s3://b/bad.csv"}
