@@ -10,8 +10,9 @@ Each load is one store batch (see :mod:`contrail.plans.store`):
    semi-join against the verdicts (one row per object: the planner broadcasts
    it when its file size is under the broadcast threshold and falls back to a
    shuffle join, with skew splitting, beyond it);
-4. the summary is recomputed over every committed row plus the new batch and
-   replaces snapshot id 1; the batch commits last.
+4. the batch's rows are merged into the store's summary state (no re-scan of
+   the history), the summary read off it replaces snapshot id 1, and the
+   batch commits last.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.typing import wallclock_literal
+
 from contrail.operators.records import flight_rows, is_eligible, judged_lines, verdicts_of
 from contrail.operators.replay import summaries_after_loads
 from contrail.operators.state import summary_from_state
@@ -36,6 +39,15 @@ OUTCOME_IGNORED = "ignored"
 OUTCOME_INVALID = "invalid_event"
 
 
+
+def arrival_order() -> Window:
+    """Messages take effect in the order they were received; msg_id breaks ties.
+
+    The window runs over the loaded messages of one batch, one row each.
+    """
+    return Window.orderBy("received_at", "msg_id")
+
+
 @dataclass
 class BatchResult:
     batch: int
@@ -179,8 +191,6 @@ def named_objects(
     return objects.join(names, "uri", "left_semi")
 
 
-
-
 def verdicts_for(notified: DataFrame, objects: DataFrame, eligible_only: bool = True) -> DataFrame:
     """Verdicts of the objects that valid notifications name (read only those objects)."""
     wanted = notified.where("valid").select("uri")
@@ -220,7 +230,7 @@ def ingest_notifications(
     outcomes = store.read_batch("outcomes", batch)
 
     loads = outcomes.where(F.col("outcome") == OUTCOME_LOADED).select(
-        F.row_number().over(_arrival_order()).alias("seq"), "msg_id", "uri"
+        F.row_number().over(arrival_order()).alias("seq"), "msg_id", "uri"
     )
     load_count = loads.count()
     deliveries = loads.select("uri")
@@ -238,24 +248,12 @@ def ingest_notifications(
             accepted_rows.select("uri", *FIELD_NAMES),
             history_state=state,
         )
-        store.write_batch("snapshot_history", batch, history.withColumn("updated_at", _as_of_col(as_of)))
+        store.write_batch("snapshot_history", batch, history.withColumn("updated_at", wallclock_literal(as_of)))
     # Failed and ignored messages change nothing: without a load, id 1 stays as it was.
     store.commit(batch, _refresh(store, batch, as_of, replace=load_count > 0), *(source or ()))
     return BatchResult(batch, outcomes.select("msg_id", "uri", "outcome", "rows_loaded"))
 
 
-def _arrival_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("received_at", "msg_id")
-
-
-def _as_of_col(as_of: dt.datetime | str):
-    from contrail.functions.typing import wallclock_literal
-
-    return wallclock_literal(as_of)
-
-
 def history_row_count(store: FlightStore) -> DataFrame:
     """One row, ``row_count``: committed flights rows, from the summary state when kept."""
     state = store.summary_state()
