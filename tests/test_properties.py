@@ -115,3 +115,31 @@ def test_typing_matches_python_rules(spark):
         assert r.dn == reference_double(r.n), r.n
         assert r.ts == reference_timestamp(r.t), r.t
         assert r.d == reference_date(r.t), r.t
+
+
+def test_summary_ignores_row_order_and_partitioning(spark, data_dir, scratch):
+    from contrail.operators import summary
+    from contrail.schema import FLIGHTS_SCHEMA
+
+    flights = spark.read.parquet(f"{data_dir}/odd/flights.parquet").select(*FLIGHTS_SCHEMA.fieldNames())
+    # Force a tie at the top: add rows for a code that matches the leader's count.
+    top = summary.destination_counts(flights).orderBy(*summary.leader_order()).first()
+    rival = "AAAA" if top.destination is None or top.destination > "AAAA" else "ZZZZ"
+    extra = flights.limit(top.flights).withColumn("destination", F.lit(rival))
+    tied = flights.unionByName(extra)
+    reference = summary.summarize(tied).collect()
+    # Equal counts: the smaller code wins, NULL after every string.
+    expected = rival if top.destination is None else min(top.destination, rival)
+    assert reference[0].most_popular_destination == expected
+    split = f"{scratch}/split"
+    tied.orderBy(F.rand(3)).repartition(11).write.parquet(split)
+    variants = [
+        tied.repartition(7),
+        tied.orderBy(F.rand(1)),
+        tied.coalesce(1),
+        spark.read.parquet(split),
+    ]
+    for variant in variants:
+        assert summary.summarize(variant).collect() == reference
+        assert sorted(summary.destination_counts(variant).collect(), key=str) == sorted(
+            summary.destination_counts(tied).collect(), key=str)
