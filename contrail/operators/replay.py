@@ -146,8 +146,9 @@ def summaries_after_loads(
         )
     )
     leader0 = candidates.where("seq = 0").select("cand").scalar()
-    base_rows = base.select("base_rows").scalar()
-    base_last = base.select("base_last").scalar()
+    history_totals = base.select(F.struct("base_rows", "base_last")).scalar()
+    base_rows = history_totals.getField("base_rows")
+    base_last = history_totals.getField("base_last")
     base_distinct = base_icao.agg(F.count("*")).scalar()
     return per_load.select(
         F.col("msg_id").cast("bigint").alias("msg_id"),

@@ -57,12 +57,18 @@ def initial_state(history: DataFrame) -> SummaryState:
     return SummaryState(_totals(totals, counted), destinations, icao)
 
 
+def _row(df: DataFrame):
+    """The single row of ``df`` as one struct-valued scalar subquery (run once, read per field)."""
+    return df.select(F.struct(*df.columns)).scalar()
+
+
 def _totals(totals: DataFrame, counted: DataFrame) -> DataFrame:
+    transponders = _row(counted)
     return totals.select(
         F.col("row_count").cast("bigint").alias("row_count"),
         F.col("last_seen").cast("timestamp_ntz").alias("last_seen"),
-        counted.select("transponders").scalar().cast("bigint").alias("transponders"),
-        counted.select("blank_transponder").scalar().alias("blank_transponder"),
+        transponders.getField("transponders").cast("bigint").alias("transponders"),
+        transponders.getField("blank_transponder").alias("blank_transponder"),
     )
 
 
@@ -79,11 +85,12 @@ def merge_state(previous_totals: DataFrame, previous_destinations: DataFrame, kn
         F.count("*").alias("n"),
         F.coalesce(F.max(F.col("icao") == F.lit("")), F.lit(False)).alias("blank"),
     )
+    added, first_seen = _row(totals), _row(fresh)
     merged_totals = previous_totals.select(
-        (F.col("row_count") + totals.select("row_count").scalar()).cast("bigint").alias("row_count"),
-        F.greatest(F.col("last_seen"), totals.select("last_seen").scalar()).alias("last_seen"),
-        (F.col("transponders") + fresh.select("n").scalar()).cast("bigint").alias("transponders"),
-        (F.col("blank_transponder") | fresh.select("blank").scalar()).alias("blank_transponder"),
+        (F.col("row_count") + added.getField("row_count")).cast("bigint").alias("row_count"),
+        F.greatest(F.col("last_seen"), added.getField("last_seen")).alias("last_seen"),
+        (F.col("transponders") + first_seen.getField("n")).cast("bigint").alias("transponders"),
+        (F.col("blank_transponder") | first_seen.getField("blank")).alias("blank_transponder"),
     )
     merged_destinations = (
         previous_destinations.select("destination", "flights")
