@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,10 @@ def shared_dir(spark: SparkSession) -> str:
     executor can read them back after a task or executor is lost.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local["):
+        # One machine runs everything, so a folder of its own is shared by all.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor shares "
