@@ -11,11 +11,11 @@ keep their final ``\\r`` for the parser to remove. ``.gz`` files are
 decompressed on the fly.
 
 Small files are packed into input partitions of about ``partitionBytes``,
-each read whole by one task. A plain file larger than ``splitBytes`` is read
+each read by one task, piece by piece. A plain file larger than ``splitBytes`` is read
 as byte ranges by several tasks (a line belongs to the range it starts in),
 so one huge object does not fall to one task; its exact line numbers are
 restored by :func:`read_landing` from per-range line counts. gzip files
-cannot be split and are always read whole. Rows leave Python as
+cannot be split and are read by one task. Rows leave Python as
 Arrow record batches: the text is never touched row by row in Python, and all
 tokenizing, typing and validation happen in Spark SQL expressions downstream.
 
@@ -30,12 +30,14 @@ Options:
     splitBytes      plain files larger than this are read as byte ranges by
                     several tasks, default 128 MiB (0: never split)
 
-Streaming offsets are the newest modification time seen plus the paths that
-carry it; a micro-batch holds the files that became visible in between.
+Streaming offsets list a short mark of every path seen; a micro-batch holds the
+files that became visible in between, whatever their modification times. A file
+rewritten at a known path is not read again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import posixpath
 import urllib.parse
@@ -198,33 +200,55 @@ class _Listing:
 
 
 _CHUNK = 1 << 20
+#: Bytes of a file held at a time.
+_PIECE = 16 << 20
+UNREADABLE = "\ufffd"
 
 
-def _batches(uri: str, content: bytes, line_no_known: bool, part: int):
-    """Arrow batches of (uri, line_no, text, part, part_line) for the lines of ``content``."""
+def _whole_lines(stream):
+    """The stream's bytes in pieces that end where a line does."""
+    rest = b""
+    while piece := stream.read(_PIECE):
+        rest += piece
+        cut = rest.rfind(b"\n") + 1
+        if cut:
+            yield rest[:cut]
+            rest = rest[cut:]
+    if rest:
+        yield rest
+
+
+def _batches(uri: str, pieces, line_no_known: bool, part: int):
+    """Arrow batches of (uri, line_no, text, part, part_line) for the lines of some pieces.
+
+    From a piece that is not UTF-8 on, one line stands for the rest: having one
+    field only, it gets the object rejected and no other.
+    """
     import pyarrow as pa
-    import pyarrow.compute as pc
 
-    if not content:
-        return
-    text = content.decode("utf-8")
-    if text.endswith("\n"):
-        text = text[:-1]
-    lines = pc.list_flatten(pc.split_pattern(pa.array([text], pa.large_string()), "\n")).cast(pa.string())
-    for first in range(0, len(lines), _BATCH_ROWS):
-        chunk = lines.slice(first, _BATCH_ROWS)
-        n = len(chunk)
-        local = pa.array(range(first + 1, first + n + 1), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([uri] * n, pa.string()),
-                local if line_no_known else pa.nulls(n, pa.int64()),
-                chunk,
-                pa.array([part] * n, pa.int64()),
-                local,
-            ],
-            schema=_arrow_schema(),
-        )
+    before = 0
+    for piece in pieces:
+        try:
+            lines = piece.decode("utf-8").removesuffix("\n").split("\n")
+        except UnicodeDecodeError:
+            lines, pieces = [UNREADABLE], None
+        for first in range(0, len(lines), _BATCH_ROWS):
+            chunk = lines[first : first + _BATCH_ROWS]
+            n = len(chunk)
+            local = pa.array(range(before + 1, before + n + 1), pa.int64())
+            before += n
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([uri] * n, pa.string()),
+                    local if line_no_known else pa.nulls(n, pa.int64()),
+                    pa.array(chunk, pa.string()),
+                    pa.array([part] * n, pa.int64()),
+                    local,
+                ],
+                schema=_arrow_schema(),
+            )
+        if pieces is None:
+            return
 
 
 def _read_range(filesystem, rng: FileRange) -> bytes:
@@ -262,13 +286,13 @@ def _read_group(root: str, group: InputPartition):
     """Yield Arrow batches of lines for the files (or the byte range) of one task."""
     filesystem, _ = _filesystem(root)
     if isinstance(group, FileRange):
-        yield from _batches(group.uri, _read_range(filesystem, group), group.start == 0, group.start)
+        data = _read_range(filesystem, group)
+        yield from _batches(group.uri, [data] if data else [], group.start == 0, group.start)
         return
     for path, uri in group.files:
         compression = "gzip" if path.endswith(".gz") else None
         with filesystem.open_input_stream(path, compression=compression) as stream:
-            content = stream.read()
-        yield from _batches(uri, content, True, 0)
+            yield from _batches(uri, _whole_lines(stream), True, 0)
 
 
 class _BatchReader(DataSourceReader):
@@ -282,36 +306,25 @@ class _BatchReader(DataSourceReader):
         yield from _read_group(self.listing.root, partition)
 
 
-def _offset(files: list[LandedFile], previous: dict | None = None) -> dict:
-    if not files:
-        return previous or {"mtime_ns": -1, "at": []}
-    newest = max(f.mtime_ns for f in files)
-    return {"mtime_ns": newest, "at": sorted(f.path for f in files if f.mtime_ns == newest)}
-
-
-def _after(f: LandedFile, offset: dict) -> bool:
-    t = offset["mtime_ns"]
-    return f.mtime_ns > t or (f.mtime_ns == t and f.path not in set(offset["at"]))
-
-
-def _upto(f: LandedFile, offset: dict) -> bool:
-    t = offset["mtime_ns"]
-    return f.mtime_ns < t or (f.mtime_ns == t and f.path in set(offset["at"]))
+def _mark(f: LandedFile) -> str:
+    return hashlib.blake2b(f.path.encode(), digest_size=8).hexdigest()
 
 
 class _StreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.listing = _Listing({**options, "splitBytes": "0"})
 
+    # An offset lists a short mark of every path seen. Modification times would
+    # not do: a file may arrive late with an old one.
     def initialOffset(self) -> dict:
-        return {"mtime_ns": -1, "at": []}
+        return {"seen": []}
 
     def latestOffset(self) -> dict:
-        return _offset(self.listing.files())
+        return {"seen": sorted(map(_mark, self.listing.files()))}
 
     def partitions(self, start: dict, end: dict):
-        files = [f for f in self.listing.files() if _after(f, start) and _upto(f, end)]
-        return self.listing.groups(files) or [FileGroup([])]
+        new = set(end["seen"]) - set(start["seen"])
+        return self.listing.groups([f for f in self.listing.files() if _mark(f) in new]) or [FileGroup([])]
 
     def read(self, partition):
         yield from _read_group(self.listing.root, partition)
@@ -422,7 +435,8 @@ class LandingFolder:
         self.spark, self.root, self.max_named = spark, root, max_named
 
     def lines_of(self, uris: DataFrame) -> DataFrame:
-        names = uris.select("uri").where(F.col("uri").isNotNull()).distinct()
+        # Keys with empty, `.` or `..` parts name no object here, and could lead out of the folder.
+        names = uris.select("uri").where(~F.col("uri").rlike(r"^[^:]*://(.*/)?\.{0,2}(/|$)")).distinct()
         if names.count() <= self.max_named:
             return read_landing(self.spark, self.root, uris=[r.uri for r in names.collect()])
         return read_landing(self.spark, self.root, suffix="").join(names, "uri", "left_semi")

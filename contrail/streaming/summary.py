@@ -25,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.functions.keys import fold_key
 from contrail.operators.summary import leader_order
 
-# log2 of the sketch's buckets: 2^14 buckets give about 0.8% standard error.
-SKETCH_LG_K = 14
+# log2 of the sketch's buckets: 2^16 buckets give about 0.4% standard error.
+SKETCH_LG_K = 16
 VERSION = "version"
 
 
@@ -35,7 +35,8 @@ def _per_destination(flights: DataFrame, with_sketch: bool) -> DataFrame:
     if with_sketch:
         aggs += [
             F.max("lastseen").alias("last_seen"),
-            F.hll_sketch_agg(fold_key(F.col("icao24")), SKETCH_LG_K).alias("transponders"),
+            # Sketches leave out empty strings, and a blank transponder counts as one.
+            F.hll_sketch_agg(F.concat(F.lit("="), fold_key(F.col("icao24"))), SKETCH_LG_K).alias("transponders"),
         ]
     return flights.groupBy(fold_key(F.col("destination")).alias("destination")).agg(*aggs)
 
