@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from contrail.session import fresh_path
 
 #: Bytes of text handled at once inside a task, so that working arrays stay small.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: Most rows of ids, or of short lists by id, that are broadcast; longer tables are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -55,13 +55,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about SLICE_BYTES of text; a longer text is a run of its own."""
-    texts = batch.column(column)
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about `size` bytes of text; a longer text is a run of its own."""
+    texts = batch.column("text")
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else [0]
     row = 0
     while row < len(texts):
-        until = max(row + 1, int(np.searchsorted(ends, int(ends[row]) + SLICE_BYTES, "right")) - 1)
+        until = max(row + 1, int(np.searchsorted(ends, int(ends[row]) + size, "right")) - 1)
         yield batch.slice(row, until - row)
         row = until
 

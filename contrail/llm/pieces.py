@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from contrail.llm.common import distinct, run_hashes, slices, text_bytes
 from contrail.session import ship_code
 
+#: Bytes of text encoded at once; its ids take many times that as Python lists.
+SLICE = 1 << 20
 _SPACE = "▁"
 _BYTE_VALUE = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -171,7 +173,7 @@ def _encoded(model: bytes, digest: bool):
         library = encoder.library
         ends = np.array([library.bos_id()], np.uint32), np.array([library.eos_id()], np.uint32)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SLICE):
                 texts = part.column("text")
                 mine = encoder.encode(texts)
                 if encoder.differing:
