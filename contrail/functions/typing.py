@@ -56,8 +56,13 @@ def present(text: Column) -> Column:
     return text.isNotNull() & (text != F.lit(""))
 
 
-def wallclock_literal(value: dt.datetime | str) -> Column:
-    """A timestamp_ntz literal built from text, so no time zone touches it."""
+def wallclock_literal(value: dt.datetime | str | None) -> Column:
+    """A timestamp_ntz literal built from text, so no time zone touches it.
+
+    None stands for now: the current UTC time in whole seconds.
+    """
+    if value is None:
+        value = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     text = value if isinstance(value, str) else value.isoformat(sep=" ")
     return F.lit(text).cast("timestamp_ntz")
 

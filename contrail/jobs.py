@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import records, report, summary
 from contrail.plans.store import FlightStore
@@ -138,7 +139,8 @@ def notified_file_ingest(
 
     store = store or adopt_tables(spark, tables_dir)
     result = ingest_notifications(
-        spark, store, table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir), as_of
+        spark, store, table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir), as_of,
+        keep_history=False,
     )
     return result.report
 
@@ -159,21 +161,75 @@ def snapshot_history(
     )
 
 
-def single_event_ingest(spark: SparkSession, tables_dir: str, store: FlightStore | None = None) -> DataFrame:
+def single_event_ingest(
+    spark: SparkSession, tables_dir: str, store: FlightStore | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """The entry point's answer for every notification, each applied alone to the
     given tables: msg_id, status, rows_loaded, row_count.
 
-    All messages are judged in one pass: the objects they name are parsed once
-    and the answer of each follows from its object's verdict, so the cost does
-    not grow with one job per message. :func:`contrail.plans.ingest.ingest_single_event`
-    is the handler that applies one message to a store.
+    The rows and the snapshot of each message are written apart from the others'
+    (see :mod:`contrail.plans.single_events`).
     """
-    from contrail.plans.ingest import history_row_count, notified_events, single_event_status, verdicts_for
+    from contrail.plans.single_events import apply_each_alone
+
+    store = store or adopt_tables(spark, tables_dir)
+    return apply_each_alone(
+        store, table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir), as_of
+    ).answers
+
+
+def load_failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each notification that failed to load did, down to the first bad line."""
+    from contrail.plans.failures import failure_causes
+
+    return failure_causes(table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir))
+
+
+def aircraft_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken chains of flights of each aircraft, airport to airport."""
+    from contrail.operators.itineraries import itineraries
+
+    return itineraries(flights_table(spark, tables_dir))
+
+
+def flights_deduplicate(
+    spark: SparkSession, tables_dir: str, store: FlightStore | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Every distinct flights row and how often it occurred; a new store holds one of each."""
+    from contrail.plans.cleaning import deduplicate
+    from contrail.session import fresh_path
+
+    store = store or adopt_tables(spark, tables_dir)
+    return deduplicate(store, fresh_path(spark, "store"), as_of).copies
+
+
+def summary_state_refresh(
+    spark: SparkSession, tables_dir: str, store: FlightStore | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """After all notified loads: the snapshot kept from the summary state (source
+    'state') and one recomputed from every row (source 'recompute')."""
+    from contrail.operators.state import summary_from_state
+    from contrail.plans.ingest import ingest_notifications
+
+    store = store or adopt_tables(spark, tables_dir)
+    ingest_notifications(spark, store, table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir), as_of)
+    totals, destinations, _ = store.summary_state()
+    kept = summary_from_state(totals, destinations, as_of).withColumn("id", F.lit("state"))
+    recomputed = summary.summarize(store.flights(), as_of).withColumn("id", F.lit("recompute"))
+    return kept.unionByName(recomputed).withColumnRenamed("id", "source")
+
+
+def missed_object_catchup(
+    spark: SparkSession, tables_dir: str, store: FlightStore | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Handle all notifications, then load the sound objects that none of them loaded:
+    uri, cause (rejected, named or unnotified) and rows_loaded of every missed object."""
+    from contrail.plans.ingest import ingest_notifications, load_missed
 
     store = store or adopt_tables(spark, tables_dir)
-    notified = notified_events(table(spark, tables_dir, "object_events"))
-    verdicts = verdicts_for(notified, lines_table(spark, tables_dir), eligible_only=False)
-    return single_event_status(notified, verdicts, store.metrics(), history_row_count(store))
+    events, lines = table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir)
+    ingest_notifications(spark, store, events, lines, as_of, keep_history=False)
+    return load_missed(spark, store, events, lines, as_of).report
 
 
 def metrics_db_export(

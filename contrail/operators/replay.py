@@ -120,7 +120,9 @@ def summaries_after_loads(
         object_dest.join(seqs, "uri")
         .groupBy("dest", "seq")
         .agg(F.sum("n").alias("n"))
-        .join(base_dest, "dest", "left")
+        .join(
+            base_dest.withColumnRenamed("dest", "known_dest"), F.col("dest").eqNullSafe(F.col("known_dest")), "left"
+        )
     )
     by_dest = Window.partitionBy("dest").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     touched = touched.select(
@@ -158,3 +160,44 @@ def summaries_after_loads(
         (base_distinct + F.col("new_icao")).cast("bigint").alias("count_of_unique_transponders"),
         F.least(F.col("best"), leader0).getField("destination").alias("most_popular_destination"),
     )
+
+
+def summaries_of_single_loads(
+    history_state: tuple[DataFrame, DataFrame, DataFrame], object_rows: DataFrame
+) -> DataFrame:
+    """The summary as it would stand if only one object were loaded, for each object.
+
+    ``history_state`` and ``object_rows`` are those of :func:`summaries_after_loads`.
+    A destination's count only grows, so the winner is the history's leader or
+    one that the object touches. Returns uri, row_count, last_transponder_seen_at,
+    count_of_unique_transponders, most_popular_destination.
+    """
+    totals, destinations, known = history_state
+    icao, dest = _keys(object_rows, exclude_blank=False)
+    per_object = object_rows.groupBy("uri").agg(F.count("*").alias("rows"), F.max("lastseen").alias("last"))
+    new_icao = (
+        object_rows.select("uri", icao.alias("icao")).where("icao IS NOT NULL").distinct()
+        .join(known.select("icao"), "icao", "left_anti")
+        .groupBy("uri").agg(F.count("*").alias("new_icao"))
+    )
+    before = destinations.select(F.col("destination").alias("known_dest"), F.col("flights").alias("base_n"))
+    best = (
+        object_rows.select("uri", dest.alias("dest")).groupBy("uri", "dest").agg(F.count("*").alias("n"))
+        .join(before, F.col("dest").eqNullSafe(F.col("known_dest")), "left")
+        .groupBy("uri")
+        .agg(F.min(_candidate(F.col("n") + F.coalesce("base_n", F.lit(0)), F.col("dest"))).alias("best"))
+    )
+    leader = destinations.agg(F.min(_candidate(F.col("flights"), F.col("destination")))).scalar()
+    base = totals.select(F.struct("row_count", "last_seen", "transponders")).scalar()
+    return (
+        per_object.join(new_icao, "uri", "left")
+        .join(best, "uri")
+        .select(
+            "uri",
+            (base.getField("row_count") + F.col("rows")).cast("bigint").alias("row_count"),
+            F.greatest(base.getField("last_seen"), F.col("last")).alias("last_transponder_seen_at"),
+            (base.getField("transponders") + F.coalesce("new_icao", F.lit(0)))
+            .cast("bigint").alias("count_of_unique_transponders"),
+            F.least(F.col("best"), leader).getField("destination").alias("most_popular_destination"),
+        )
+    )

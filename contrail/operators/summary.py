@@ -84,11 +84,11 @@ def summarize(
 
 
 def replace_snapshot(metrics: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """flight_metrics with the row of ``snapshot``'s id replaced whole (or added).
+    """flight_metrics with the current snapshot row replaced whole (or added).
 
-    Rows with other ids are kept as they are; at most one row per id remains.
+    Rows with other ids are kept as they are.
     """
-    kept = metrics.join(snapshot.select("id"), "id", "left_anti")
+    kept = metrics.where(F.col("id") != CURRENT_SNAPSHOT_ID)
     return kept.select(*SUMMARY_COLUMNS).unionByName(snapshot.select(*SUMMARY_COLUMNS))
 
 

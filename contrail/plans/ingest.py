@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.typing import wallclock_literal
-
 from contrail.operators.records import flight_rows, is_eligible, judged_lines, verdicts_of
 from contrail.operators.replay import summaries_after_loads
 from contrail.operators.state import summary_from_state
 from contrail.operators.summary import replace_snapshot
 from contrail.plans.store import FlightStore
 from contrail.schema import CURRENT_SNAPSHOT_ID, DEFAULT_AS_OF, FIELD_NAMES
-from contrail.sources.notifications import parse_notifications
+from contrail.sources.notifications import notification_records, parse_notifications
 
 OUTCOME_LOADED = "loaded"
 OUTCOME_FAILED = "failed"
@@ -39,7 +38,6 @@ OUTCOME_IGNORED = "ignored"
 OUTCOME_INVALID = "invalid_event"
 
 
-
 def arrival_order() -> Window:
     """Messages take effect in the order they were received; msg_id breaks ties.
 
@@ -59,7 +57,7 @@ def _stage(spark: SparkSession, store: FlightStore, batch: int, judged: DataFram
     return store.read_batch("staging", batch)
 
 
-def _refresh(store: FlightStore, batch: int, as_of: dt.datetime | str, replace: bool = True) -> DataFrame:
+def _refresh(store: FlightStore, batch: int, as_of: dt.datetime | str | None, replace: bool = True) -> DataFrame:
     """flight_metrics after ``batch``: id 1 replaced by the summary of all rows up to it.
 
     The summary is read off the store's running state, merged with this
@@ -76,7 +74,7 @@ def load_landed(
     spark: SparkSession,
     store: FlightStore,
     lines: DataFrame,
-    as_of: dt.datetime | str = DEFAULT_AS_OF,
+    as_of: dt.datetime | str | None = DEFAULT_AS_OF,
     batch: int | None = None,
     source: tuple[str, int] | None = None,
 ) -> BatchResult:
@@ -105,7 +103,7 @@ def load_lines_quarantined(
     spark: SparkSession,
     store: FlightStore,
     lines: DataFrame,
-    as_of: dt.datetime | str = DEFAULT_AS_OF,
+    as_of: dt.datetime | str | None = DEFAULT_AS_OF,
     batch: int | None = None,
     source: tuple[str, int] | None = None,
 ) -> BatchResult:
@@ -151,11 +149,7 @@ def notification_outcomes(notifications: DataFrame, verdicts: DataFrame, check_s
 
 def notified_events(events: DataFrame) -> DataFrame:
     """Parsed notifications with their arrival time."""
-    return parse_notifications(events).join(
-        events.select(F.col("msg_id").cast("bigint").alias("msg_id"), "received_at"), "msg_id"
-    )
-
-
+    return parse_notifications(events, "received_at")
 
 
 # Up to this many named objects become a literal IN filter, pushed to the scan
@@ -191,18 +185,12 @@ def named_objects(
     return objects.join(names, "uri", "left_semi")
 
 
-def verdicts_for(notified: DataFrame, objects: DataFrame, eligible_only: bool = True) -> DataFrame:
-    """Verdicts of the objects that valid notifications name (read only those objects)."""
-    wanted = notified.where("valid").select("uri")
-    return verdicts_of(judged_lines(named_objects(objects, wanted)), eligible_only=eligible_only)
-
-
 def ingest_notifications(
     spark: SparkSession,
     store: FlightStore,
     events: DataFrame,
     objects: DataFrame,
-    as_of: dt.datetime | str = DEFAULT_AS_OF,
+    as_of: dt.datetime | str | None = DEFAULT_AS_OF,
     batch: int | None = None,
     keep_history: bool = True,
     source: tuple[str, int] | None = None,
@@ -254,6 +242,29 @@ def ingest_notifications(
     return BatchResult(batch, outcomes.select("msg_id", "uri", "outcome", "rows_loaded"))
 
 
+def load_missed(
+    spark: SparkSession,
+    store: FlightStore,
+    events: DataFrame,
+    objects: DataFrame,
+    as_of: dt.datetime | str | None = DEFAULT_AS_OF,
+) -> BatchResult:
+    """Load every sound '.csv' object that no committed batch of ``store`` has loaded.
+
+    Report: uri, cause, rows_loaded of each missed object. The cause is
+    'rejected' when a line breaks a limit, 'named' when some record of
+    ``events`` names the object after all, and 'unnotified' otherwise.
+    """
+    loaded = store.verdicts().where("accepted").select("uri").distinct()
+    result = load_landed(spark, store, objects.join(loaded, "uri", "left_anti"), as_of)
+    named = notification_records(events).select("uri").distinct().withColumn("named", F.lit(True))
+    cause = (
+        F.when(~F.col("accepted"), F.lit("rejected")).when(F.col("named"), F.lit("named")).otherwise(F.lit("unnotified"))
+    )
+    report = result.report.join(named, "uri", "left").select("uri", cause.alias("cause"), "rows_loaded")
+    return BatchResult(result.batch, report)
+
+
 def history_row_count(store: FlightStore) -> DataFrame:
     """One row, ``row_count``: committed flights rows, from the summary state when kept."""
     state = store.summary_state()
@@ -296,7 +307,7 @@ def ingest_single_event(
     store: FlightStore,
     event: DataFrame,
     objects: DataFrame,
-    as_of: dt.datetime | str = DEFAULT_AS_OF,
+    as_of: dt.datetime | str | None = DEFAULT_AS_OF,
 ) -> DataFrame:
     """The entry point for one notification: load its object, refresh, answer a status.
 

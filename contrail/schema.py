@@ -74,11 +74,3 @@ LINES_SCHEMA = T.StructType(
         T.StructField("text", T.StringType(), False),
     ]
 )
-
-
-def ddl(schema: T.StructType) -> str:
-    """Column list for CREATE TABLE, with NOT NULL on required columns."""
-    parts = []
-    for f in schema.fields:
-        parts.append(f"`{f.name}` {f.dataType.simpleString()}" + ("" if f.nullable else " NOT NULL"))
-    return ", ".join(parts)

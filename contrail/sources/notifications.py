@@ -32,8 +32,8 @@ def object_uri(bucket: Column, key: Column) -> Column:
     return F.concat(F.lit("s3://"), bucket, F.lit("/"), key)
 
 
-def parse_notifications(events: DataFrame) -> DataFrame:
-    """One row per message: msg_id, bucket, key, uri, valid.
+def parse_notifications(events: DataFrame, *kept: str) -> DataFrame:
+    """One row per message: msg_id, bucket, key, uri, valid, and the ``kept`` columns of ``events``.
 
     Only the first record counts and its key is taken as delivered (not
     URL-decoded). Invalid messages keep their row with NULL bucket, key and uri.
@@ -43,6 +43,7 @@ def parse_notifications(events: DataFrame) -> DataFrame:
         "msg_id",
         _string_at(doc, "$.Records[0]" + BUCKET_PATH[1:]).alias("_bucket"),
         _string_at(doc, "$.Records[0]" + KEY_PATH[1:]).alias("_key"),
+        *kept,
     )
     valid = F.col("_bucket").isNotNull() & F.col("_key").isNotNull()
     return staged.select(
@@ -51,6 +52,7 @@ def parse_notifications(events: DataFrame) -> DataFrame:
         F.when(valid, F.col("_key")).alias("key"),
         F.when(valid, object_uri(F.col("_bucket"), F.col("_key"))).alias("uri"),
         valid.alias("valid"),
+        *kept,
     )
 
 
@@ -72,7 +74,8 @@ def notification_records(events: DataFrame) -> DataFrame:
         _string_at(F.col("record"), BUCKET_PATH).alias("bucket"),
         _string_at(F.col("record"), KEY_PATH).alias("raw_key"),
     ).where(F.col("bucket").isNotNull() & F.col("raw_key").isNotNull())
-    key = F.try_url_decode(F.col("raw_key"))
+    # A '%' that starts no escape stands for itself.
+    key = F.try_url_decode(F.regexp_replace(F.col("raw_key"), "%(?![0-9A-Fa-f]{2})", "%25"))
     return named.select("msg_id", "record_index", "bucket", key.alias("key"), object_uri(F.col("bucket"), key).alias("uri"))
 
 

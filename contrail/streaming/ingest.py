@@ -44,13 +44,15 @@ def start_landing_ingest(
     store: FlightStore,
     landing_root: str,
     checkpoint: str,
-    as_of: dt.datetime | str = DEFAULT_AS_OF,
+    as_of: dt.datetime | str | None = DEFAULT_AS_OF,
     available_now: bool = False,
     interval: str | None = None,
     quarantine: bool = False,
 ) -> StreamingQuery:
     """Load each new '.csv' file under ``landing_root`` once: whole (all-or-nothing),
-    or with ``quarantine`` line by line, bad lines going to the quarantine table."""
+    or with ``quarantine`` line by line, bad lines going to the quarantine table.
+
+    Snapshots are stamped ``as_of``; with None, each with the time of its refresh."""
     name = stream_id("landing-lines" if quarantine else "landing", checkpoint)
     load = load_lines_quarantined if quarantine else load_landed
 
@@ -87,7 +89,7 @@ def start_notification_ingest(
     events: DataFrame,
     objects: DataFrame,
     checkpoint: str,
-    as_of: dt.datetime | str = DEFAULT_AS_OF,
+    as_of: dt.datetime | str | None = DEFAULT_AS_OF,
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -100,7 +102,9 @@ def start_notification_ingest(
     def handle(batch: DataFrame, micro_batch: int) -> None:
         if batch.isEmpty() or store.committed_source_batch(name, micro_batch):
             return
-        ingest_notifications(spark, store, batch, objects, as_of, source=(name, micro_batch))
+        ingest_notifications(
+            spark, store, batch, objects, as_of, keep_history=False, source=(name, micro_batch)
+        )
 
     writer = events.writeStream.foreachBatch(handle)
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()

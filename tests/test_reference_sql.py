@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from contrail import jobs
-from contrail.operators import records, summary
+from contrail.operators import itineraries, records, summary
+from contrail.plans import cleaning, failures
 from contrail.sources import notifications
 
 from .helpers import assert_same
@@ -19,6 +20,9 @@ CASES = [
     (jobs.summary_excluding_blank, summary.FLIGHT_SUMMARY_EXCLUDING_BLANK_SQL, ["flights"]),
     (jobs.notification_parse, notifications.NOTIFICATION_TARGETS_SQL, ["object_events"]),
     (jobs.notification_records_all, notifications.NOTIFICATION_RECORDS_SQL, ["object_events"]),
+    (jobs.load_failure_causes, failures.FAILURE_CAUSES_SQL, ["object_events", "flight_lines"]),
+    (jobs.aircraft_itineraries, itineraries.ITINERARIES_SQL, ["flights"]),
+    (jobs.flights_deduplicate, cleaning.FLIGHT_COPIES_SQL, ["flights"]),
 ]
 
 
