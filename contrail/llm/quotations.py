@@ -1,26 +1,99 @@
 """Conversations rebuilt from messages that quote one another.
 
-A message's own lines and the lines of each quote level (`>`, `>>`, ...) are
-hashed after normalising. What a message quotes is looked up among earlier
-messages: first with the quote inside the quote, then by the quoted words
-alone. Following the links gives each message's conversation and place.
+Every message is cut into passages: the paragraphs of its own words and of each
+quote level (`>`, `>>`, ...), each level as a whole, and levels together with
+the quotes inside them. A quoted passage comes from the latest earlier message
+that holds it as its own words. Following the links gives each message's
+conversation and place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.common import stored
+from contrail.llm.common import small, slices, stored
+from contrail.session import ship_code
+
+#: A passage in more places than HOT is looked up in SPANS spans of message ids, each by a task of its own.
+HOT, SPANS = 200, 64
+
+_MARKS = re.compile(r"\s*((?:>\s?)*)", re.ASCII)
+_PASSAGES = "array<struct<passage:binary,level:int,words:int>>"
+
+
+def _digest(*parts: bytes) -> bytes:
+    return hashlib.blake2b(b"\n>".join(parts), digest_size=16).digest()
+
+
+def passages(text: str) -> tuple[str, list[tuple[bytes, int, int]]]:
+    """A message's own text, and its passages as (digest, quote level, number of words); level 0 is its own.
+
+    Words are lower-cased and parted by single blanks. A paragraph ends at a
+    blank line or where the quote level changes.
+    """
+    own: list[str] = []
+    levels: dict[int, list[list[str]]] = {}
+    last = None
+    for line in text.split("\n"):
+        marks = _MARKS.match(line)
+        level, rest = marks[1].count(">"), line[marks.end() :]
+        if not level:
+            own.append(rest)
+        words = rest.lower().split()
+        if words and level == last:
+            levels[level][-1] += words
+        elif words:
+            levels.setdefault(level, []).append(words)
+        last = level if words else None
+    found: dict[tuple[bytes, int], int] = {}
+    whole = {}
+    for level, paragraphs in levels.items():
+        words = [w for p in paragraphs for w in p]
+        whole[level] = " ".join(words).encode("utf-8", "replace"), len(words)
+        for p in (*paragraphs, words):
+            found[_digest(" ".join(p).encode("utf-8", "replace")), level] = len(p)
+    # Own words with the quotes below them, and the same one level further in, as a reply shows them.
+    for top in (0, 1):
+        if top in whole:
+            chain, n = whole[top]
+            for level in sorted(k for k in whole if k > top):
+                chain, n = _digest(chain, b"%d" % (level - top), whole[level][0]), n + whole[level][1]
+                found[chain, top] = n
+    return "\n".join(own).strip(" "), [(digest, level, n) for (digest, level), n in found.items()]
 
-_MARKS = r"^\s*((?:>\s?)*)"
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("passage", pa.binary()), ("level", pa.int32()), ("words", pa.int32())]))
+    for batch in batches:
+        for part in slices(batch):
+            cut = [passages(t or "") for t in part.column("text").to_pylist()]
+            found = pa.array([[{"passage": d, "level": k, "words": n} for d, k, n in p] for _, p in cut], kind)
+            yield pa.RecordBatch.from_arrays([part.column("message_id"), pa.array([own for own, _ in cut], pa.string()), found], ["message_id", "text", "passages"])
 
-def _passage(lines: Column, level: int) -> Column:
-    """The words of one quote level, lower-cased and parted by single blanks; null if there are none."""
-    own = F.filter(lines, lambda line: line["level"] == level)
-    joined = F.trim(F.regexp_replace(F.lower(F.array_join(F.transform(own, lambda line: line["text"]), " ")), r"\s+", " "))
-    return F.nullif(joined, F.lit(""))
+
+def _sources(places: DataFrame, bounds: list[float]) -> DataFrame:
+    """Of every quoted passage, the latest earlier message that holds it as its own words.
+
+    places holds passage, message_id, level and words; bounds part the message
+    ids into spans. Returns the quoting rows with source; those without one are left out.
+    """
+    hot = places.groupBy("passage").count().filter(F.col("count") > HOT).select("passage", F.lit(True).alias("hot"))
+    hot = small(stored(hot, "hot-passages"))
+    span = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col("message_id"))) if bounds else F.lit(0)
+    places = places.join(hot, "passage", "left").withColumn("span", F.when(F.col("hot"), span).otherwise(0))
+    held: Column = F.when(F.col("level") == 0, F.col("message_id"))
+    before = Window.partitionBy("passage", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    # Of a hot passage, one row for each span tells the last source in the spans before it.
+    spans = places.filter("hot").groupBy("passage", "span").agg(F.max(held).alias("last"))
+    spans = spans.select("passage", "span", F.max("last").over(Window.partitionBy("passage").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    near = places.withColumn("source", F.max(held).over(before)).filter("level > 0")
+    return near.join(small(stored(spans, "spans")), ["passage", "span"], "left").withColumn("source", F.coalesce("source", "carried")).filter("source is not null")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -28,38 +101,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     messages holds message_id, in order of sending, and text; other columns are
     ignored, and of rows with one id the smallest text counts. Returns
-    message_id, parent_id (the first earlier message with the quoted words; null
-    if it quotes none), conversation_id (the first message reached over
-    parents), depth (replies between the two) and text without quotes. A null or
-    empty text quotes nothing and is quoted by nothing.
+    message_id, parent_id (null if it quotes no earlier message),
+    conversation_id (the first message reached over parents), depth (replies
+    between the two) and text without quotes. Of several quoted messages the
+    parent is that of the outermost quote level, then of the longest passage,
+    then the latest. A null or empty text quotes nothing and is quoted by nothing.
     """
+    ship_code()
     messages = messages.filter("message_id is not null").groupBy(F.col("message_id").cast("long").alias("message_id")).agg(F.min(F.col("text").cast("string")).alias("text"))
-    marked = F.transform(
-        F.split("text", "\n"),
-        lambda line: F.struct(
-            F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"\s", "")).alias("level"), F.regexp_replace(line, _MARKS, "").alias("text"),
-        ),
-    )
-    own = F.array_join(F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["text"]), "\n")
-    parts = messages.select("message_id", marked.alias("lines")).select("message_id", F.trim(own).alias("text"), *(_passage(F.col("lines"), k).alias(f"p{k}") for k in range(3)))
-
-    def key(words: str, quoted: str) -> Column:
-        return F.when(F.col(words).isNotNull(), F.sha2(F.concat_ws("\n>", words, quoted), 256))
-
-    keyed = stored(
-        parts.select(
-            "message_id", "text", key("p0", "p1").alias("whole"), F.sha2("p0", 256).alias("words"),
-            key("p1", "p2").alias("quotes_whole"), F.sha2("p1", 256).alias("quotes_words"),
-        ),
-        "messages",
-    )
-    links = keyed.select("message_id", "quotes_whole", "quotes_words").filter("quotes_words is not null")
-    for name in ("whole", "words"):
-        # One row for each passage, however many messages repeat it.
-        first = keyed.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias(f"quotes_{name}")).agg(F.min("message_id").alias(f"by_{name}"))
-        links = links.join(first, f"quotes_{name}", "left")
-    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_whole", "by_words")]
-    links = links.select("message_id", F.coalesce(*earlier).alias("parent_id")).filter("parent_id is not null")
+    keyed = stored(messages.mapInArrow(_cut, f"message_id long, text string, passages {_PASSAGES}"), "messages")
+    bounds = sorted(set(keyed.approxQuantile("message_id", [i / SPANS for i in range(1, SPANS)], 0.002)))
+    found = _sources(keyed.select("message_id", F.explode("passages").alias("p")).select("message_id", "p.*"), bounds)
+    best = F.max(F.struct(-F.col("level"), "words", "source"))
+    links = found.groupBy("message_id").agg(best.alias("best")).select("message_id", F.col("best.source").alias("parent_id"))
 
     # Each pass doubles how far a message looks back, so a conversation of n messages takes log n passes.
     paths = stored(

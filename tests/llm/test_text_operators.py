@@ -201,6 +201,22 @@ def test_quotations_rebuild_conversations(spark):
     assert got[4][:3] == (None, 4, 0) and got[5] == (None, 5, 0, "No.") and len(got) == 6
 
 
+def test_quotations_keep_conversations_with_one_opening_apart(spark, monkeypatch):
+    # Made-up mail: three conversations open alike; replies quote single paragraphs, two messages, or a deeper level only.
+    rows = [
+        (1, "Hello all"), (2, "First\n> Hello all"), (3, "Hello all"), (4, "Second\n\nA longer paragraph here\n> Hello all"), (5, "Hello all"), (6, "Third\n> Hello all"),
+        (7, "Agreed\n> A longer  paragraph\n> here"), (8, "Both\n> First\n\nand\n> Third"), (9, "Deep\n> lost words\n>> not kept\n>>> Agreed"),
+        (10, "Again\n> First\n>> Hello all"),
+    ]
+    messages = spark.createDataFrame(rows, "message_id long, text string")
+    parents = {1: None, 2: 1, 3: None, 4: 3, 5: None, 6: 5, 7: 4, 8: 6, 9: 7, 10: 2}
+    for hot in (quotations.HOT, 1):
+        monkeypatch.setattr(quotations, "HOT", hot)
+        got = {r.message_id: r for r in quotations.link_quotations(messages).collect()}
+        assert {i: r.parent_id for i, r in got.items()} == parents
+    assert [got[i].conversation_id for i in (2, 4, 6, 7, 9)] == [1, 3, 5, 3, 3]
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     rows = jobs.document_languages(spark, f"{data_dir}/sf0.01").filter("held_out").join(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang"), "doc_id").collect()
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.97 * len(rows)
