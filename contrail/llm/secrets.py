@@ -21,9 +21,21 @@ PATTERNS = {
     "hex": r"[0-9a-f]{24,}+",
     "entropy": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+",
 }
-#: Character classes: alphabet and the least entropy, in bits, of a window of WINDOW characters.
 WINDOW = 20
-CLASSES = {"0123456789abcdef": 3.1, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567": 3.7, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-": 3.9}
+_DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Character classes: alphabet; the least entropy, in bits, of a window of WINDOW characters, which 99 % of random
+#: windows reach; the letters that a random string of the class holds; and the least entropy of a string without them.
+#: Long numbers, paths and hyphenated words lack those letters, and many of them would pass the first limit.
+CLASSES = {
+    _DIGITS + "abcdef": (2.9, "[a-f]", 3.1),
+    _DIGITS + "ABCDEF": (2.9, "[A-F]", 3.1),
+    _UPPER + "234567": (3.34, "[A-Z]", 3.7),
+    _LOWER + _DIGITS: (3.4, "[a-z]", 3.4),
+    _UPPER + _DIGITS: (3.4, "[A-Z]", 3.4),
+    _UPPER + _LOWER + _DIGITS + "+/_=-": (3.64, "[a-z].*[A-Z]|[A-Z].*[a-z]", 3.9),
+}
+#: What words and names written in one lack: a digit, or one small letter between capitals. A key of capitals alone is taken for words.
+UNWORDLY = "[0-9]|[A-Z][a-z][A-Z]"
 #: Strings that are no secrets: placeholders, version-4 UUIDs and repeated characters.
 ALLOWED = [r"(?i)example|placeholder|changeme|xxxx", r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$", r"^(.)\1+$"]
 
@@ -59,20 +71,21 @@ def find_secrets(docs: DataFrame, allowed: list[str] | None = None) -> DataFrame
     base. Base kinds are assign (a credential's name and a value of 6
     characters or more), access (access key ids) and hex (24 digits or more).
     Other strings count as entropy where a window is as mixed as random text,
-    they hold a digit, no allow-list pattern matches and no base span overlaps.
+    they hold a digit or a small letter between capitals, no allow-list pattern
+    matches and no base span overlaps.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = stored(located(docs, PATTERNS), "secrets")
     long_enough = (F.col("kind") != "assign") | (F.char_length(F.regexp_replace("value", f"^{_NAME}", "")) >= 6)
     base = found.filter((F.col("kind") != "entropy") & long_enough).withColumn("base", F.lit(True))
-    digits = F.col("value").rlike("[0-9]")
+    unwordly = F.col("value").rlike(UNWORDLY)
     random = F.lit(False)
-    for alphabet, least in CLASSES.items():
-        random |= window_entropy(F.col("value"), alphabet) >= least
+    for alphabet, (least, letters, otherwise) in CLASSES.items():
+        random |= window_entropy(F.col("value"), alphabet) >= F.when(F.col("value").rlike(letters), least).otherwise(otherwise)
     known = F.lit(False)
     for pattern in ALLOWED if allowed is None else allowed:
         known |= F.col("value").rlike(pattern)
-    other = found.filter((F.col("kind") == "entropy") & digits).filter(~known).filter(random)
+    other = found.filter((F.col("kind") == "entropy") & unwordly).filter(~known).filter(random)
     free = overlapped(other, base).filter("taken is null").drop("taken").withColumn("base", F.lit(False))
     return base.unionByName(free).drop("before")
 

@@ -179,6 +179,19 @@ def test_secrets(spark):
     assert clean[1].text == "[SECRET]' x" and clean[4].text == "key [SECRET] end" and clean[0].text == "token=abc" and clean[0].start == "clash"
 
 
+def test_random_strings_of_every_class_are_secrets(spark):
+    # Random strings, made up here.
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    dice, n = random.Random(8), 1000
+    classes = [lower + digits, upper + digits, lower + upper + digits, digits + "ABCDEF", upper + "234567", lower + upper + digits + "+/"]
+    texts = ["key " + "".join(dice.choices(c, k=20)) + " end" for c in classes for _ in range(n)]
+    found = Counter(r.doc_id // n for r in secrets.find_secrets(table(spark, texts)).select("doc_id").distinct().collect())
+    # Of 20 random capitals and digits 2 to 7, 1.6 % hold no digit and are taken for words.
+    assert {c: found[i] / n >= 0.97 for i, c in enumerate(classes)} == dict.fromkeys(classes, True), found
+    plain = ["com/blog/2024/how-to-write-a-good-test", "31415926535897932384", "getElementsByTagNameFromDocument"]
+    assert secrets.find_secrets(table(spark, plain)).count() == 0
+
+
 def test_window_entropy_equals_direct_computation(spark):
     from pyspark.sql import functions as F
 
