@@ -87,7 +87,7 @@ def find_secrets(docs: DataFrame, allowed: list[str] | None = None) -> DataFrame
         known |= F.col("value").rlike(pattern)
     other = found.filter((F.col("kind") == "entropy") & unwordly).filter(~known).filter(random)
     free = overlapped(other, base).filter("taken is null").drop("taken").withColumn("base", F.lit(False))
-    return base.unionByName(free).drop("before")
+    return base.unionByName(free).drop("before", "after")
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:

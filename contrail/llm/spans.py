@@ -5,39 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Characters kept from before each match.
-BEFORE = 60
+#: Characters kept from before and from after each match.
+BEFORE, AFTER = 60, 30
 
 
 def located(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Every leftmost, non-overlapping match of each kind's pattern in docs (doc_id, text).
 
-    Returns doc_id, kind, start and end (code points, end exclusive), value and
-    before (the text just before it). Splitting a text at a pattern gives the
+    Returns doc_id, kind, start and end (code points, end exclusive), value,
+    before and after (the text around it, up to the next match of its kind). Splitting a text at a pattern gives the
     lengths between matches; their running sum gives the places.
     """
 
     def matches(kind: str, pattern: str) -> Column:
-        between = F.split("text", pattern, -1).alias("between")
+        parts = F.split("text", pattern, -1)
+        between, following = parts.alias("between"), F.slice(parts, F.lit(2), F.size(parts)).alias("following")
         value = F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("value")
         rows = F.transform(
-            F.arrays_zip(between, value),
+            F.arrays_zip(between, following, value),
             lambda m: F.struct(
                 F.lit(kind).alias("kind"), F.char_length(m["between"]).alias("gap"),
                 F.substring(m["between"], -BEFORE, BEFORE).alias("before"), m["value"].alias("value"),
+                F.substring(m["following"], 1, AFTER).alias("after"),
             ),
         )
         return F.when(F.rlike("text", F.lit(pattern)), rows)
 
     # A row for each kind and match; kinds without a match have none.
-    found = [F.coalesce(m, F.array().cast("array<struct<kind:string,gap:int,before:string,value:string>>")) for m in (matches(*p) for p in patterns.items())]
+    found = [F.coalesce(m, F.array().cast("array<struct<kind:string,gap:int,before:string,value:string,after:string>>")) for m in (matches(*p) for p in patterns.items())]
     order = Window.partitionBy("doc_id", "kind").orderBy("pos")
     end = F.sum(F.col("gap") + F.char_length("value")).over(order)
     return (
         docs.select("doc_id", F.posexplode(F.concat(*found)).alias("pos", "m")).select("doc_id", "pos", "m.*")
         .filter("value is not null")
         .withColumn("end", end).withColumn("start", F.col("end") - F.char_length("value"))
-        .select("doc_id", "kind", "start", "end", "value", "before")
+        .select("doc_id", "kind", "start", "end", "value", "before", "after")
     )
 
 

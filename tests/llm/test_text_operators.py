@@ -167,7 +167,16 @@ def test_personal_data_equals_plain_patterns(spark):
 def test_contexts_reveal_identifiers_that_no_rule_finds(spark):
     texts = [f"{w} call +1 {200 + i} 555-01{i:02d} now" for i, w in enumerate(prose(4, 30))] + ["please call 1 555-0199 now", "room 555-0199 is free"]
     found = personal_data.find_personal_data(table(spark, texts)).filter("not base").collect()
-    assert all(r.kind == "phone" for r in found)
+    assert [(r.kind, r.value, r.doc_id) for r in found] == [("phone", "1 555-0199", 30)]
+
+
+def test_contexts_reveal_identifiers_of_another_form(spark):
+    # Made-up numbers and addresses.
+    texts = [f"{w} phone: +1555123{i:04d} or mail to u{i}@example.org" for i, w in enumerate(prose(4, 30))]
+    texts += ["Phone: 555-123-4567", "phone:(555) 123 4568 x", "phone: 12", "mail to jörg@büro", "on 2024-01-15 at 555-123-4567"]
+    found = personal_data.find_personal_data(table(spark, texts)).filter("not base").collect()
+    assert sorted((r.doc_id, r.kind, r.value) for r in found) == [(30, "phone", "555-123-4567"), (31, "phone", "(555) 123 4568"), (33, "email", "jörg@büro")]
+    assert all(texts[r.doc_id][r.start : r.end] == r.value for r in found)
 
 
 def test_secrets(spark):
