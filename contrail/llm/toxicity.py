@@ -33,6 +33,8 @@ QUOTED = 0.2
 ENTRY_COST = 12.0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: A word with the digits and symbols inside it, which may stand for letters.
+_DISGUISED = re.compile(r"[^\W\d_][^\s,;:/()\"]*[^\W_]")
 _OPEN, _CLOSE = "\"“«„‘", "\"”»“’"
 
 
@@ -44,8 +46,10 @@ def allowed_edits(term: str) -> int:
 class Matcher:
     """Deterministic automaton of the lexicon with edits; its states are built as words need them.
 
-    A state is a set of (trie node, edits) pairs plus the heaviest word beginning
-    passed. The first letter must be right, which keeps short unrelated words out.
+    A state is a set of (trie node, edits, letter due) triples plus the heaviest
+    word beginning passed. A letter is due where the text has it after its
+    successor: two swapped letters are one edit. The first letter must be right,
+    which keeps short unrelated words out.
     """
 
     def __init__(self, terms: dict[str, float], stems: dict[str, float]):
@@ -70,29 +74,40 @@ class Matcher:
                     self.stem[node] = weight
                 else:
                     self.term[node] = (weight, edits)
-        self.start = (frozenset({(0, 0)}), 0.0)
+        self.start = (frozenset({(0, 0, "")}), 0.0)
         self.steps: dict = {self.start: {}}
 
     def _step(self, state, c: str):
         positions, stem = state
         found: dict[int, int] = {}
-        for node, edits in positions:
-            if node == 0:
+        swapped: dict[tuple[int, str], int] = {}
+        for node, edits, due in positions:
+            if due:
+                moves = [(node, edits)] if c == due else []
+            elif node == 0:
                 moves = [(self.children[0][c], 0)] if c in self.children[0] else []
+            elif edits >= self.reach[node]:  # no edit is left
+                moves = [(self.children[node][c], edits)] if c in self.children[node] else []
             else:
                 moves = [(node, edits + 1)]  # an extra letter in the text
                 moves += [(child, edits + (letter != c)) for letter, child in self.children[node].items()]
+                for letter, child in self.children[node].items():
+                    after = self.children[child].get(c)
+                    if after and letter != c and edits < self.reach[after]:
+                        swapped[after, letter] = min(edits + 1, swapped.get((after, letter), 99))
             while moves:
                 at, e = moves.pop()
                 if e <= self.reach[at] and e < found.get(at, 99):
                     found[at] = e
-                    moves += [(child, e + 1) for child in self.children[at].values()]  # a letter the text lacks
+                    if e < self.reach[at]:
+                        moves += [(child, e + 1) for child in self.children[at].values()]  # a letter the text lacks
                     if e == 0:
                         stem = max(stem, self.stem[at])
-        after = (frozenset(found.items()), stem)
-        self.steps.setdefault(after, {})
-        self.steps[state][c] = after
-        return after
+        places = [(node, e, "") for node, e in found.items()] + [(node, e, due) for (node, due), e in swapped.items()]
+        to = (frozenset(places), stem)
+        self.steps.setdefault(to, {})
+        self.steps[state][c] = to
+        return to
 
     def weight(self, word: str) -> float:
         """Weight of the heaviest entry this word matches; each edit halves a term's weight."""
@@ -102,8 +117,8 @@ class Matcher:
             if not state[0]:
                 return state[1]
         best = state[1]
-        for node, edits in state[0]:
-            if (t := self.term[node]) and edits <= t[1]:
+        for node, edits, due in state[0]:
+            if not due and (t := self.term[node]) and edits <= t[1]:
                 best = max(best, t[0] * 0.5**edits)
         return best
 
@@ -127,6 +142,15 @@ def is_quoted(words: Words, i: int, low: int, high: int) -> bool:
     return False
 
 
+def word_weight(word: str, matcher: Matcher) -> float:
+    """Weight of the heaviest entry that a word between blanks matches, by its runs of letters or as a whole."""
+    word = word.lower()
+    parts = _LETTERS.findall(word)
+    if len(parts) > 1:
+        parts += _DISGUISED.findall(word)
+    return max(map(matcher.weight, parts), default=0.0)
+
+
 def features(texts: pa.Array, matcher: Matcher) -> np.ndarray:
     """For each text: log weight of its hits, their root share of the words, and their densest stretch."""
     words = split_words(texts)
@@ -134,7 +158,7 @@ def features(texts: pa.Array, matcher: Matcher) -> np.ndarray:
     if not len(words.hash):
         return out
     first, codes = distinct(words.hash)
-    weights = np.array([max((matcher.weight(p) for p in _LETTERS.findall(words.text(i).lower())), default=0.0) for i in first.tolist()])[codes]
+    weights = np.array([word_weight(words.text(i), matcher) for i in first.tolist()])[codes]
     hits = np.flatnonzero(weights)
     doc = np.searchsorted(words.bounds, hits, "right") - 1
     for k, d in zip(hits.tolist(), doc.tolist(), strict=True):
@@ -175,7 +199,10 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def choose_lexicon(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> tuple[dict[str, float], dict[str, float]]:
-    """Terms and stems that best explain the toxic words: a stem stands where its longer entries explain no more."""
+    """Terms and stems that best explain the toxic words: a stem stands where its longer entries explain no more.
+
+    Toxic words that begin with a stem stay terms beside it, as only terms are found when misspelled.
+    """
     share = toxic / max(1, toxic + clean)
 
     def gain(a: int, b: int) -> float:
@@ -195,14 +222,15 @@ def choose_lexicon(counts: list[tuple[str, int, int]], toxic: int, clean: int) -
             best[parent] = value + kept[0], entries + kept[1]
         elif kept[0] > 0:
             best[entry + "^"] = kept
-    terms, stems = {}, {}
-    for _, entries in best.values():
-        for entry, a, b in entries:
-            weight = math.log((a + 0.5) / (toxic + 1)) - math.log((b + 0.5) / (clean + 1))
-            if entry.endswith("$"):
-                terms[entry[:-1]] = weight
-            else:
-                stems[entry] = weight
+
+    def weight(a: int, b: int) -> float:
+        return math.log((a + 0.5) / (toxic + 1)) - math.log((b + 0.5) / (clean + 1))
+
+    stems = {entry: weight(a, b) for _, entries in best.values() for entry, a, b in entries if not entry.endswith("$")}
+    terms = {
+        entry[:-1]: weight(a, b) for entry, a, b in counts
+        if entry.endswith("$") and (gain(a, b) > 0 or weight(a, b) > 0 and any(entry[:k] in stems for k in range(3, len(entry))))
+    }
     return terms, stems
 
 

@@ -103,6 +103,17 @@ def test_toxicity_finds_misspelled_terms_and_tells_quotation():
     assert 0 < said[0] < meant[0]
 
 
+def test_toxicity_finds_disguised_and_inflected_terms(spark):
+    # Made-up insults, some deliberately misspelled.
+    insults = ["idiot", "stupid"]
+    texts = [" ".join([*prose(i, 12), *([insults[i // 2 % 2]] if i % 2 else []), *prose(i + 500, 8)]) for i in range(160)] + ["those idiots by the river", "what stupidity in the garden"]
+    labels = spark.createDataFrame([(i, i % 2 if i < 160 else 1) for i in range(len(texts))], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(table(spark, texts), labels)
+    words = ["idiot", "idiots", "id1ot", "idoit", "idi*t,", "(st*pid)", "stupdi", "you/stup1d", "stupidity", "window", "st*ne", "idle"]
+    got = sorted(toxicity.score_toxicity(table(spark, [" ".join([*prose(900, 9), w, *prose(901, 9)]) for w in words]), model).collect())
+    assert [r.score >= 0.5 for r in got] == [True] * 9 + [False] * 3
+
+
 def test_toxicity_without_labels(spark):
     model = toxicity.fit_toxicity(table(spark, ODD), spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.score for r in toxicity.score_toxicity(table(spark, ODD), model).collect()} == {0.5}
