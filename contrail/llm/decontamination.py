@@ -66,10 +66,9 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
             words = split_words(part.column("text"), letters_only=True)
             rows = [words.hash[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("item_id"), pa.array([r.view(np.int64) for r in rows], pa.list_(pa.int64())), pa.array([np.unique(_runs(r, TILE)).view(np.int64) for r in rows], pa.list_(pa.int64()))],
-                ["item_id", "item", "runs"],
-            )
+            runs = [np.unique(_runs(r, TILE), return_counts=True) for r in rows]
+            lists = [r.view(np.int64) for r in rows], [r.view(np.int64) for r, _ in runs], [n for _, n in runs]
+            yield pa.RecordBatch.from_arrays([part.column("item_id"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], ["item_id", "item", "runs", "times"])
 
 
 def _shared(bits: bytes):
@@ -122,7 +121,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = stored(
         benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).dropDuplicates(["item_id", "text"])
-        .mapInArrow(_item_words, "item_id long, item array<long>, runs array<long>"),
+        .mapInArrow(_item_words, "item_id long, item array<long>, runs array<long>, times array<long>"),
         "benchmark",
     )
     place = F.col("run").bitwiseAND(F.lit((1 << MAP_BITS) - 1)) + 1
@@ -134,10 +133,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     for p in pieces:
         bits[(p.bucket - 1) * len(p.bits) : p.bucket * len(p.bits)] = p.bits
     texts = stored(docs.mapInArrow(_shared(bytes(bits)), "doc_id long, words array<long>, runs array<long>"), "shared-runs")
-    of_item = items.select("item_id", F.size("item").alias("n_words"), F.explode("runs").alias("run"))
+    of_item = items.select("item_id", F.size("item").alias("n_words"), F.explode(F.arrays_zip("runs", "times")).alias("r")).select("item_id", "n_words", F.col("r.runs").alias("run"), "r.times")
     pairs = (
-        texts.select("doc_id", F.explode("runs").alias("run")).join(of_item, "run").groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.first("n_words").cast("long").alias("n_words"))
-        # Each shared run covers TILE words at most, so fewer cannot reach the threshold.
+        texts.select("doc_id", F.explode("runs").alias("run")).join(of_item, "run").groupBy("doc_id", "item_id").agg(F.sum("times").alias("n"), F.first("n_words").cast("long").alias("n_words"))
+        # Each place of a shared run in the item covers TILE words at most, so fewer cannot reach the threshold.
         .filter(F.col("n") * TILE >= coverage * F.col("n_words"))
     )
     found = pairs.join(texts.select("doc_id", "words"), "doc_id").join(items.select("item_id", "item"), "item_id")

@@ -271,6 +271,13 @@ def test_leaks_found_whole_and_reordered(spark):
     assert set(found) == {(0, 7), (1, 7)} and found[0, 7] == 1 and found[1, 7] > 0.9
 
 
+def test_leaks_of_repetitive_items(spark):
+    item = "row the boat home " * 10
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, [item, " ".join(prose(60, 40)), "row the boat home"]), benchmark).collect()
+    assert [(r.doc_id, r.coverage) for r in found] == [(0, 1.0)]
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
