@@ -15,6 +15,7 @@ from contrail.llm.near_duplicates import near_duplicates
 from contrail.llm.personal_data import personal_data_by_document
 from contrail.llm.pieces import encoding_digests
 from contrail.llm.secrets import secrets_by_document
+from contrail.llm.sharding import balanced_shards
 from contrail.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -82,3 +83,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _read(spark, sf_dir, "documents")
     found = identify_languages(docs, learn_languages(docs.filter(~held_out(4, 2))))
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in eight contiguous shards of nearly equal bytes."""
+    return balanced_shards(_read(spark, sf_dir, "documents"), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
