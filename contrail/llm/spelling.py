@@ -4,8 +4,8 @@ Every word has two pivots: disjoint bigrams, as rare as can be, of the three
 that come first when its bigrams are sorted by rarity. One changed letter leaves
 either everything up to the first pivot as it is, or everything from the second
 one on. So the words near a given one are found among those that share such a
-part and have its pivot among their own three rarest bigrams; an edit distance
-confirms them.
+part, and two letters at the word's other end or beside the pivot, and have the
+pivot among their own three rarest bigrams; an edit distance confirms them.
 """
 
 from __future__ import annotations
@@ -109,6 +109,38 @@ def pivots(counts: np.ndarray, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.where(ahead, cost, np.inf).argmin(axis=1), second
 
 
+def anchored(points: np.ndarray, powers: np.ndarray):
+    """Hashes of parts of words of one length: all up to a bigram, or all from it on, each with two more letters.
+
+    A change after a bigram leaves the word's last two letters as they are, or
+    else, being in them, the two letters after the bigram. Near the end those
+    overlap, but then the part before is long enough alone. The same holds from
+    the other side. slack widens the choice for words that may be a letter
+    shorter or longer than the asking one.
+    """
+    values, two = mix(points.astype(np.uint64)), mix(_bigrams(points).astype(np.uint64))
+    upto = np.cumsum(values * powers, axis=1)[:, 1:]
+    onward = np.cumsum((values * powers[::-1])[:, ::-1], axis=1)[:, ::-1][:, :-1]
+    salts, length = np.arange(3, 15, 2, dtype=np.uint64), points.shape[1]
+
+    def chosen(row: np.ndarray, at: np.ndarray, before: np.ndarray, beside: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        return row[before], mix(mix(beside * salts[kind]) + (upto if kind < 3 else onward)[row[before], at[before]])
+
+    def head(row: np.ndarray, at: np.ndarray, slack: int):
+        every, inner, outer = at >= 0, at <= length - 6 + slack, at >= length - 5 - slack
+        yield chosen(row, at, every, two[row, -1], 0)
+        yield chosen(row, at, inner, two[row[inner], at[inner] + 2], 1)
+        yield chosen(row, at, outer, np.zeros(1, np.uint64), 2)
+
+    def tail(row: np.ndarray, at: np.ndarray, slack: int):
+        every, inner, outer = at >= 0, at >= 4 - slack, at <= 3 + slack
+        yield chosen(row, at, every, two[row, 0], 3)
+        yield chosen(row, at, inner, two[row[inner], at[inner] - 2], 4)
+        yield chosen(row, at, outer, np.zeros(1, np.uint64), 5)
+
+    return head, tail
+
+
 def _signed(grams: np.ndarray, counts: np.ndarray):
     """For every word, the parts that its pivots leave to others (asks) and those that it offers to them."""
     order = np.lexsort((grams, counts))
@@ -126,14 +158,10 @@ def _signed(grams: np.ndarray, counts: np.ndarray):
                 first, second = pivots(counts[known], rank <= last[:, None])
                 # An added letter may move a repeated bigram by one place.
                 offered = rank <= last[:, None] + 1
-                powers = np.multiply.accumulate(np.full(length, _STEP))
-                values = mix(points.astype(np.uint64))
-                upto = mix(np.cumsum(values * powers, axis=1)[:, 1:])
-                onward = mix(np.cumsum((values * powers[::-1])[:, ::-1], axis=1)[:, ::-1][:, :-1] + np.uint64(1))
-                at, where = np.nonzero(offered)
-                every = np.arange(n)
-                words = batch.column("word").take(pa.array(rows))
-                for ask, row, part in ((True, every, upto[every, first]), (True, every, onward[every, second]), (False, at, upto[at, where]), (False, at, onward[at, where])):
+                head, tail = anchored(points, np.multiply.accumulate(np.full(length, _STEP)))
+                words, every, offers = batch.column("word").take(pa.array(rows)), np.arange(n), np.nonzero(offered)
+                asks = (*head(every, first, 0), *tail(every, second, 0))
+                for ask, (row, part) in [(True, x) for x in asks] + [(False, x) for x in (*head(*offers, 1), *tail(*offers, 1))]:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(row), ask)), pa.array(part.view(np.int64)), pa.array(last[row]), pa.array(np.full(len(row), length)), words.take(pa.array(row))],
                         ["ask", "part", "last", "letters", "word"],
@@ -143,7 +171,7 @@ def _signed(grams: np.ndarray, counts: np.ndarray):
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """All pairs of the distinct words in words (column word, four letters or more) that differ by one added, missing or other letter: a, b with a < b."""
+    """All pairs of the distinct words in words (column word, seven letters or more) that differ by one added, missing or other letter: a, b with a < b."""
     counts = words.select("word").mapInArrow(_bigram_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).orderBy("gram")
     # One row for each pair of letters: at most 8,100 for the letters of letter_runs.
     grams = counts.toPandas()
