@@ -139,8 +139,7 @@ def notified_file_ingest(
 
     store = store or adopt_tables(spark, tables_dir)
     result = ingest_notifications(
-        spark, store, table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir), as_of,
-        keep_history=False,
+        spark, store, table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir), as_of
     )
     return result.report
 
@@ -228,7 +227,7 @@ def missed_object_catchup(
 
     store = store or adopt_tables(spark, tables_dir)
     events, lines = table(spark, tables_dir, "object_events"), lines_table(spark, tables_dir)
-    ingest_notifications(spark, store, events, lines, as_of, keep_history=False)
+    ingest_notifications(spark, store, events, lines, as_of)
     return load_missed(spark, store, events, lines, as_of).report
 
 

@@ -12,18 +12,19 @@ every loaded object once to its own partials; loads then only combine them:
   running minimum of ``(-count, NULL last, code)`` over the per-load best
   candidates (and the history's leader) gives the leader after every load.
 
-Everything is joins, aggregates and window functions. The per-load table has
-one row per load (bounded by the number of notifications replayed), so its
-ordered windows run in a single task by design; the wide inputs (history,
-object rows) are only aggregated, with partial aggregation before each shuffle.
+Everything is joins, aggregates and running totals over ranges of loads (see
+:mod:`contrail.operators.scan`), so no task sees all loads; the wide inputs
+(history, object rows) are only aggregated, with partial aggregation before
+each shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.keys import fold_key, nonblank
+from contrail.operators.scan import running
 
 
 def _keys(rows: DataFrame, exclude_blank: bool) -> tuple[Column, Column]:
@@ -92,18 +93,6 @@ def summaries_after_loads(
         object_dest = object_dest.where("dest IS NOT NULL")
 
     seqs = loads.select("seq", "msg_id", "uri")
-    upto = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    # Totals: running sums and maxima over the loads.
-    totals = (
-        seqs.join(per_object, "uri", "left")
-        .select(
-            "seq",
-            "msg_id",
-            F.sum(F.coalesce("rows", F.lit(0))).over(upto).alias("loaded_rows"),
-            F.max("last").over(upto).alias("loaded_last"),
-        )
-    )
 
     # Distinct transponders: first load that brings each one not in the history.
     first_seen = (
@@ -124,30 +113,21 @@ def summaries_after_loads(
             base_dest.withColumnRenamed("dest", "known_dest"), F.col("dest").eqNullSafe(F.col("known_dest")), "left"
         )
     )
-    by_dest = Window.partitionBy("dest").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    touched = touched.select(
-        "seq",
-        _candidate(F.coalesce("base_n", F.lit(0)) + F.sum("n").over(by_dest), F.col("dest")).alias("cand"),
+    touched = running(touched, ["seq"], {"sofar": ("sum", F.col("n"))}, by=["dest"]).select(
+        "seq", _candidate(F.coalesce("base_n", F.lit(0)) + F.col("sofar"), F.col("dest")).alias("cand")
     )
     best_per_load = touched.groupBy("seq").agg(F.min("cand").alias("cand"))
-    history_leader = base_dest.agg(F.min(_candidate(F.col("base_n"), F.col("dest"))).alias("cand")).select(
-        F.lit(0).cast(seqs.schema["seq"].dataType).alias("seq"), "cand"
-    )
-    candidates = best_per_load.unionByName(history_leader)
-
-    per_load = (
-        totals.join(first_seen, "seq", "left")
-        .join(candidates, "seq", "left")
-        .select(
-            "seq",
-            "msg_id",
-            "loaded_rows",
-            "loaded_last",
-            F.sum(F.coalesce("new_icao", F.lit(0))).over(upto).alias("new_icao"),
-            F.min("cand").over(upto).alias("best"),
-        )
+    leader0 = base_dest.agg(F.min(_candidate(F.col("base_n"), F.col("dest")))).scalar()
+    per_load = running(
+        seqs.join(per_object, "uri", "left").join(first_seen, "seq", "left").join(best_per_load, "seq", "left"),
+        ["seq"],
+        {
+            "loaded_rows": ("sum", F.coalesce("rows", F.lit(0))),
+            "loaded_last": ("max", F.col("last")),
+            "added_icao": ("sum", F.coalesce("new_icao", F.lit(0))),
+            "best": ("min", F.col("cand")),
+        },
     )
-    leader0 = candidates.where("seq = 0").select("cand").scalar()
     history_totals = base.select(F.struct("base_rows", "base_last")).scalar()
     base_rows = history_totals.getField("base_rows")
     base_last = history_totals.getField("base_last")
@@ -157,7 +137,7 @@ def summaries_after_loads(
         F.col("seq").cast("int").alias("seq"),
         (base_rows + F.col("loaded_rows")).cast("bigint").alias("row_count"),
         F.greatest(base_last, F.col("loaded_last")).alias("last_transponder_seen_at"),
-        (base_distinct + F.col("new_icao")).cast("bigint").alias("count_of_unique_transponders"),
+        (base_distinct + F.col("added_icao")).cast("bigint").alias("count_of_unique_transponders"),
         F.least(F.col("best"), leader0).getField("destination").alias("most_popular_destination"),
     )
 

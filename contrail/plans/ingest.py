@@ -20,12 +20,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.typing import wallclock_literal
 from contrail.operators.records import flight_rows, is_eligible, judged_lines, verdicts_of
 from contrail.operators.replay import summaries_after_loads
+from contrail.operators.scan import running
 from contrail.operators.state import summary_from_state
 from contrail.operators.summary import replace_snapshot
 from contrail.plans.store import FlightStore
@@ -38,14 +39,6 @@ OUTCOME_IGNORED = "ignored"
 OUTCOME_INVALID = "invalid_event"
 
 
-def arrival_order() -> Window:
-    """Messages take effect in the order they were received; msg_id breaks ties.
-
-    The window runs over the loaded messages of one batch, one row each.
-    """
-    return Window.orderBy("received_at", "msg_id")
-
-
 @dataclass
 class BatchResult:
     batch: int
@@ -192,7 +185,6 @@ def ingest_notifications(
     objects: DataFrame,
     as_of: dt.datetime | str | None = DEFAULT_AS_OF,
     batch: int | None = None,
-    keep_history: bool = True,
     source: tuple[str, int] | None = None,
 ) -> BatchResult:
     """Handle notifications in (received_at, msg_id) order, as the ingest entry point does.
@@ -217,26 +209,26 @@ def ingest_notifications(
     store.write_batch("outcomes", batch, outcomes)
     outcomes = store.read_batch("outcomes", batch)
 
-    loads = outcomes.where(F.col("outcome") == OUTCOME_LOADED).select(
-        F.row_number().over(arrival_order()).alias("seq"), "msg_id", "uri"
-    )
-    load_count = loads.count()
-    deliveries = loads.select("uri")
+    # Messages take effect in the order they were received; msg_id breaks ties.
+    loaded = outcomes.where(F.col("outcome") == OUTCOME_LOADED).select("received_at", "msg_id", "uri")
+    loads = running(loaded, ["received_at", "msg_id"], {"seq": ("sum", F.lit(1))}).select("seq", "msg_id", "uri")
+    load_count = loaded.count()
+    deliveries = loaded.select("uri")
     if load_count <= BROADCAST_LOOKUP_LIMIT:
         deliveries = F.broadcast(deliveries)
     accepted_rows = staged.where("is_data").join(verdicts.where("accepted").select("uri"), "uri", "left_semi")
     # One copy of an object's rows per delivery that loads it.
     store.write_flights(batch, flight_rows(accepted_rows.join(deliveries, "uri")))
 
-    if keep_history:
-        state = store.summary_state()
-        history = summaries_after_loads(
-            store.flights() if state is None else None,
-            loads,
-            accepted_rows.select("uri", *FIELD_NAMES),
-            history_state=state,
-        )
-        store.write_batch("snapshot_history", batch, history.withColumn("updated_at", wallclock_literal(as_of)))
+    # The snapshot as each load leaves it, from the summary state and the loads' own rows.
+    state = store.summary_state()
+    history = summaries_after_loads(
+        store.flights() if state is None else None,
+        loads,
+        accepted_rows.select("uri", *FIELD_NAMES),
+        history_state=state,
+    )
+    store.write_batch("snapshot_history", batch, history.withColumn("updated_at", wallclock_literal(as_of)))
     # Failed and ignored messages change nothing: without a load, id 1 stays as it was.
     store.commit(batch, _refresh(store, batch, as_of, replace=load_count > 0), *(source or ()))
     return BatchResult(batch, outcomes.select("msg_id", "uri", "outcome", "rows_loaded"))

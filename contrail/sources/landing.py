@@ -8,7 +8,8 @@ folder itself and reads files with Arrow's filesystem layer inside the tasks,
 emitting one row per text line: ``uri``, ``line_no`` (1-based) and ``text``
 (the line without its ``\\n``). Lines are split on ``\\n`` only, so CRLF lines
 keep their final ``\\r`` for the parser to remove. ``.gz`` files are
-decompressed on the fly.
+decompressed on the fly. A line that is not UTF-8 comes as one replacement
+character, which no flight record is.
 
 Small files are packed into input partitions of about ``partitionBytes``,
 each read by one task, piece by piece. A plain file larger than ``splitBytes`` is read
@@ -199,39 +200,59 @@ class _Listing:
         return groups
 
 
-_CHUNK = 1 << 20
 #: Bytes of a file held at a time.
 _PIECE = 16 << 20
+#: Stands for a line that is not UTF-8: a single field, so that the line breaks the field count.
 UNREADABLE = "\ufffd"
 
 
-def _whole_lines(stream):
-    """The stream's bytes in pieces that end where a line does."""
-    rest = b""
-    while piece := stream.read(_PIECE):
+def _whole_lines(stream, size: int | None = None):
+    """The stream's bytes in pieces that end where a line does.
+
+    With size, the lines that start within so many bytes, the last one whole.
+    """
+    rest, left = b"", size
+    while left is None or left > 0:
+        piece = stream.read(_PIECE if left is None else min(_PIECE, left))
+        if not piece:
+            break
+        left = None if left is None else left - len(piece)
         rest += piece
         cut = rest.rfind(b"\n") + 1
         if cut:
             yield rest[:cut]
             rest = rest[cut:]
+    while rest and left == 0 and not rest.endswith(b"\n"):
+        piece = stream.read(1 << 20)
+        if not piece:
+            break
+        rest += piece[: piece.find(b"\n") + 1 or None]
     if rest:
         yield rest
 
 
-def _batches(uri: str, pieces, line_no_known: bool, part: int):
-    """Arrow batches of (uri, line_no, text, part, part_line) for the lines of some pieces.
+def _text(line: bytes) -> str:
+    try:
+        return line.decode("utf-8")
+    except UnicodeDecodeError:
+        return UNREADABLE
 
-    From a piece that is not UTF-8 on, one line stands for the rest: having one
-    field only, it gets the object rejected and no other.
-    """
+
+def _lines(piece: bytes) -> list[str]:
+    """The piece's lines; those that are not UTF-8 are unreadable, and the others stay as they are."""
+    try:
+        return piece.decode("utf-8").removesuffix("\n").split("\n")
+    except UnicodeDecodeError:
+        return [_text(line) for line in piece.removesuffix(b"\n").split(b"\n")]
+
+
+def _batches(uri: str, pieces, line_no_known: bool, part: int):
+    """Arrow batches of (uri, line_no, text, part, part_line) for the lines of some pieces."""
     import pyarrow as pa
 
     before = 0
     for piece in pieces:
-        try:
-            lines = piece.decode("utf-8").removesuffix("\n").split("\n")
-        except UnicodeDecodeError:
-            lines, pieces = [UNREADABLE], None
+        lines = _lines(piece)
         for first in range(0, len(lines), _BATCH_ROWS):
             chunk = lines[first : first + _BATCH_ROWS]
             n = len(chunk)
@@ -247,47 +268,33 @@ def _batches(uri: str, pieces, line_no_known: bool, part: int):
                 ],
                 schema=_arrow_schema(),
             )
-        if pieces is None:
-            return
 
 
-def _read_range(filesystem, rng: FileRange) -> bytes:
-    """The lines that start in [start, end): skip a partial first line, finish the last."""
+def _range_lines(filesystem, rng: FileRange):
+    """Pieces of the lines that start in [start, end): skip a partial first line, finish the last."""
     with filesystem.open_input_file(rng.path) as f:
         pos = rng.start
         if pos > 0:
             f.seek(pos - 1)
             while True:
-                piece = f.read(_CHUNK)
+                piece = f.read(1 << 20)
                 if not piece:
-                    return b""
+                    return
                 cut = piece.find(b"\n")
                 if cut >= 0:
-                    pos = pos - 1 + cut + 1
+                    pos += cut
                     break
                 pos += len(piece)
-        if pos >= rng.end:
-            return b""
-        f.seek(pos)
-        data = f.read(rng.end - pos)
-        while data and not data.endswith(b"\n"):
-            piece = f.read(_CHUNK)
-            if not piece:
-                break
-            cut = piece.find(b"\n")
-            if cut >= 0:
-                data += piece[: cut + 1]
-                break
-            data += piece
-        return data
+        if pos < rng.end:
+            f.seek(pos)
+            yield from _whole_lines(f, rng.end - pos)
 
 
 def _read_group(root: str, group: InputPartition):
     """Yield Arrow batches of lines for the files (or the byte range) of one task."""
     filesystem, _ = _filesystem(root)
     if isinstance(group, FileRange):
-        data = _read_range(filesystem, group)
-        yield from _batches(group.uri, [data] if data else [], group.start == 0, group.start)
+        yield from _batches(group.uri, _range_lines(filesystem, group), group.start == 0, group.start)
         return
     for path, uri in group.files:
         compression = "gzip" if path.endswith(".gz") else None

@@ -103,7 +103,7 @@ def start_notification_ingest(
         if batch.isEmpty() or store.committed_source_batch(name, micro_batch):
             return
         ingest_notifications(
-            spark, store, batch, objects, as_of, keep_history=False, source=(name, micro_batch)
+            spark, store, batch, objects, as_of, source=(name, micro_batch)
         )
 
     writer = events.writeStream.foreachBatch(handle)

@@ -63,7 +63,7 @@ def test_catch_up_loads_what_messages_missed(spark, scratch):
     objects = lines_of(spark, OBJECTS)
     store = FlightStore(spark, scratch)
     events = _events(spark, ["1.csv", "a+b.csv", "bad.csv"])
-    ingest.ingest_notifications(spark, store, events, objects, keep_history=False)
+    ingest.ingest_notifications(spark, store, events, objects)
     report = {r.uri[7:]: (r.cause, r.rows_loaded) for r in ingest.load_missed(spark, store, events, objects).report.collect()}
     assert report == {
         "a b.csv": ("named", 2), "bad.csv": ("rejected", 0), "none.csv": ("unnotified", 0), "new.csv": ("unnotified", 2),

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from contrail.plans.ingest import load_landed, load_lines_quarantined
+from contrail.plans.store import FlightStore
 from contrail.sources import landing
+from contrail.streaming.ingest import start_landing_ingest
 
 
 def _write(path, data: bytes, mtime: int | None = None) -> None:
@@ -25,11 +32,53 @@ def test_pieces_end_where_lines_do(monkeypatch):
     assert rows == list(enumerate(["header", "first line", "", "long line without an end"], 1))
 
 
-def test_file_that_is_not_utf8_spoils_only_itself(spark, tmp_path):
-    _write(tmp_path / "b/good.csv", b"h\nx\n")
-    _write(tmp_path / "b/bad.csv", b"h\n\xff\xfe\n")
-    rows = {(r.uri, r.line_no, r.text) for r in landing.read_landing(spark, str(tmp_path)).collect()}
-    assert rows == {("s3://b/good.csv", 1, "h"), ("s3://b/good.csv", 2, "x"), ("s3://b/bad.csv", 1, landing.UNREADABLE)}
+LINE = ",,,,,{},,2024-01-31 00:00:00,2024-01-31 01:00:00,2024-01-31,,,,,,\n"
+
+
+def _latin1_objects(root) -> bytes:
+    """A sound object and one in Latin-1, whose third line only is not UTF-8."""
+    _write(root / "b/good.csv", ("h\n" + LINE.format("ÅÄ") * 3).encode())
+    data = ("h\n" + LINE.format("AA") + LINE.format("ÅÄ") + LINE.format("BB") * 3).encode("latin-1")
+    _write(root / "b/bad.csv", data)
+    return data
+
+
+@pytest.mark.parametrize("split_bytes", [None, 1, 40, 100])
+def test_object_that_is_not_utf8_is_rejected_whole(spark, tmp_path, scratch, split_bytes):
+    _latin1_objects(tmp_path)
+    lines = landing.read_landing(spark, str(tmp_path), split_bytes=split_bytes)
+    assert [(r.uri, r.line_no) for r in lines.where(lines.text == landing.UNREADABLE).collect()] == [("s3://b/bad.csv", 3)]
+    store = FlightStore(spark, scratch)
+    report = load_landed(spark, store, lines).report
+    assert sorted(map(tuple, report.collect())) == [("s3://b/bad.csv", False, 0), ("s3://b/good.csv", True, 3)]
+    assert {r.origin for r in store.flights().collect()} == {"ÅÄ"}
+
+
+def test_zipped_object_that_is_not_utf8_loads_but_for_its_bad_line(spark, tmp_path, scratch):
+    data = _latin1_objects(tmp_path / "plain")
+    _write(tmp_path / "zipped/b/bad.csv.gz", gzip.compress(data))
+    lines = landing.read_landing(spark, str(tmp_path / "zipped"), suffix=".csv.gz").withColumn("uri", F.lit("s3://b/bad.csv"))
+    report = load_lines_quarantined(spark, FlightStore(spark, scratch), lines).report
+    assert sorted((r.line_no, r.loaded, *r.reasons[:1]) for r in report.collect()) == [(2, True), (3, False, "day:missing"), (4, True), (5, True), (6, True)]
+
+
+def test_stream_rejects_an_object_that_is_not_utf8(spark, tmp_path, scratch):
+    _latin1_objects(tmp_path / "in")
+    store = FlightStore(spark, scratch)
+    start_landing_ingest(spark, store, str(tmp_path / "in"), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    assert sorted((r.uri, r.accepted) for r in store.verdicts().collect()) == [("s3://b/bad.csv", False), ("s3://b/good.csv", True)]
+
+
+def test_ranges_of_any_size_give_every_line_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "_PIECE", 5)
+    data = "head\n\n" + "".join(f"{'x' * (i % 13)}é{i}\n" for i in range(40)) + "no end"
+    _write(tmp_path / "a.csv", data.encode())
+    filesystem, base = landing._filesystem(str(tmp_path))
+    size = len(data.encode())
+    for step in (1, 2, 7, 50, size + 9):
+        ranges = [landing.FileRange(f"{base}/a.csv", "u", s, min(s + step, size)) for s in range(0, size, step)]
+        found = b"".join(p for r in ranges for p in landing._range_lines(filesystem, r))
+        assert found.decode() == data
 
 
 def test_stream_reads_a_late_file_with_an_older_time_once(spark, tmp_path):
