@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.csv_line import field_value, split_fields, strip_final_cr
+from contrail.functions.csv_line import DOUBLED, field_value, split_fields, strip_final_cr
 from contrail.functions.typing import (
     calendar_date,
     finite_double,
@@ -39,7 +39,7 @@ def is_eligible(uri: Column) -> Column:
     return uri.endswith(".csv")
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
+def _split_lines(lines: DataFrame, escape: str = DOUBLED) -> DataFrame:
     """Every line with ``is_data`` and its raw fields.
 
     The header (line 1) is never data whatever it says; one final CR is
@@ -50,14 +50,14 @@ def _split_lines(lines: DataFrame) -> DataFrame:
         "uri",
         "line_no",
         ((F.col("line_no") > 1) & (line != F.lit(""))).alias("is_data"),
-        split_fields(line).alias("raw"),
+        split_fields(line, escape).alias("raw"),
     )
 
 
-def _bind_fields() -> list[Column]:
+def _bind_fields(escape: str = DOUBLED) -> list[Column]:
     return [
         F.size("raw").cast("int").alias("n_fields"),
-        *[field_value(F.get(F.col("raw"), i)).alias(name) for i, name in enumerate(FIELD_NAMES)],
+        *[field_value(F.get(F.col("raw"), i), escape).alias(name) for i, name in enumerate(FIELD_NAMES)],
     ]
 
 
@@ -116,7 +116,7 @@ def _reasons(text_prefix: str, typed_prefix: str) -> Column:
 _TYPED = "t_"
 
 
-def judged_lines(lines: DataFrame) -> DataFrame:
+def judged_lines(lines: DataFrame, escape: str = DOUBLED) -> DataFrame:
     """Every line typed and judged in one projection.
 
     Columns: uri, line_no, is_data, the 16 typed flights columns and
@@ -124,7 +124,7 @@ def judged_lines(lines: DataFrame) -> DataFrame:
     skipped lines stay, flagged ``is_data = false``, so one scan serves the
     verdicts (header-only objects included), the load and the quarantine.
     """
-    fields = _split_lines(lines).select("uri", "line_no", "is_data", *_bind_fields())
+    fields = _split_lines(lines, escape).select("uri", "line_no", "is_data", *_bind_fields(escape))
     typed = fields.select("*", *[c.alias(_TYPED + n) for c, n in zip(typed_columns(), FIELD_NAMES)])
     return typed.select(
         "uri",

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.csv_line import DOUBLED
 from contrail.functions.typing import wallclock_literal
 from contrail.operators.records import flight_rows, is_eligible, judged_lines, verdicts_of
 from contrail.operators.replay import summaries_after_loads
@@ -70,13 +71,16 @@ def load_landed(
     as_of: dt.datetime | str | None = DEFAULT_AS_OF,
     batch: int | None = None,
     source: tuple[str, int] | None = None,
+    escape: str = DOUBLED,
 ) -> BatchResult:
     """Load every eligible object of ``lines`` all-or-nothing, then refresh the snapshot.
 
+    ``escape`` is what stands before a quote inside quotes. Files whose fields
+    hold line breaks go through :func:`contrail.operators.multiline.whole_records` first.
     Report: uri, accepted, rows_loaded (its data lines if accepted, else 0).
     """
     batch = store.begin(batch)
-    staged = _stage(spark, store, batch, judged_lines(lines.where(is_eligible(F.col("uri"))))).where(
+    staged = _stage(spark, store, batch, judged_lines(lines.where(is_eligible(F.col("uri"))), escape)).where(
         is_eligible(F.col("uri"))
     )
     store.write_verdicts(batch, verdicts_of(staged))
