@@ -43,7 +43,7 @@ def deduplicate(store: FlightStore, new_root: str, as_of: dt.datetime | str | No
     batch = fresh.begin()
     fresh.write_batch("copies", batch, flight_copies(store.flights()))
     copies = fresh.read_batch("copies", batch)
-    fresh.write_flights(batch, copies.drop("copies"))
+    fresh.write_batch("flights", batch, copies.drop("copies"), checked=False)
     totals, destinations = fresh.advance_summary(batch)
     fresh.write_verdicts(batch, store.verdicts().drop(BATCH))
     fresh.write_batch(

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.plans.limits import FAULTS, write_within_limits
 from contrail.schema import FLIGHTS_SCHEMA, METRICS_SCHEMA
 
 BATCH = "batch"
@@ -252,14 +253,19 @@ class FlightStore:
 
     # -- writing -----------------------------------------------------------
 
-    def write_batch(self, table: str, batch: int, rows: DataFrame) -> None:
-        """Write this writer's attempt of ``batch`` to a table (a new directory)."""
-        schema = TABLE_SCHEMAS.get(table)
+    def write_batch(self, table: str, batch: int, rows: DataFrame, checked: bool = True) -> None:
+        """Write this writer's attempt of ``batch`` to a table (a new directory).
+
+        Rows of flights or flight_metrics that break a declared limit raise a
+        LimitError: the batch is then not committed, and no reader sees them.
+        """
+        schema, path = TABLE_SCHEMAS.get(table), self.path(table, batch, self.attempt(batch))
         if schema is not None:
             rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        rows.write.mode("errorifexists").parquet(self.path(table, batch, self.attempt(batch)))
-
-    _write = write_batch
+        if checked and table in FAULTS:
+            write_within_limits(table, rows, path)
+        else:
+            rows.write.mode("errorifexists").parquet(path)
 
     def write_verdicts(self, batch: int, verdicts: DataFrame) -> None:
         self.write_batch("verdicts", batch, verdicts)
@@ -348,10 +354,10 @@ class FlightStore:
         """Publish an existing history and snapshot table as the next batch.
 
         The history's summary state is built here, once, so later loads only
-        merge their own rows.
+        merge their own rows. The rows are taken over as they are.
         """
         batch = self.begin()
-        self.write_flights(batch, flights)
+        self.write_batch("flights", batch, flights, checked=False)
         self.advance_summary(batch)
         self.commit(batch, metrics)
         return batch

@@ -418,6 +418,11 @@ def _number_ranges(raw: DataFrame, split_only: DataFrame, ranges: int) -> DataFr
     )
 
 
+def landed_files(root: str, suffix: str = ".csv") -> list[LandedFile]:
+    """The files under ``root`` whose name ends with ``suffix``, oldest first."""
+    return _Listing({"path": root, "suffix": suffix}).files()
+
+
 def stream_landing(
     spark: SparkSession,
     root: str,
