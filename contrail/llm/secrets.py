@@ -7,6 +7,8 @@ the character that enters and the one that leaves.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,20 @@ CLASSES = {
     _UPPER + _DIGITS: (3.4, "[A-Z]", 3.4),
     _UPPER + _LOWER + _DIGITS + "+/_=-": (3.64, "[a-z].*[A-Z]|[A-Z].*[a-z]", 3.9),
 }
-#: What words and names written in one lack: a digit, or one small letter between capitals. A key of capitals alone is taken for words.
-UNWORDLY = "[0-9]|[A-Z][a-z][A-Z]"
+#: What words and names written in one mostly lack and a key has: a digit, one small letter between capitals, or capitals only.
+UNWORDLY = "[0-9]|[A-Z][a-z][A-Z]|^[A-Z]+$"
+#: The most common pairs of letters in English, German, French and Spanish words.
+PAIRS = """
+ab ac ad ag ai al am an ap ar as at au av ay ba be bl br bu ca ce ch ck cl co cr ct da de di do ea ec ed ee ei el em en 
+ep er es et ev ex fi fo fu ge go gr ha he hi ho ic id ie if ig il im in ir is it iv ke la ld le li ll lo ly ma me mo nd 
+ne ng ni nk no ns nt od of ol om on oo op or os ot ou ow pa pe pl po pr ps ra re ri ro rs rt ry sa sc se sh si so sp ss 
+st su ta te th ti to tr ts ty ue ul un up ur us ut ve vi wa we wh
+""".split()
+#: A string is made of words if it has far more common pairs than random letters (of whose pairs CHANCE are common):
+#: by this many standard deviations, and this share of all its neighbouring characters. One random string in 300 is.
+CHANCE, DEVIATIONS, SHARE = len(PAIRS) / 26**2, 3.5, 0.3
+#: Characters of a long string looked at together.
+PIECE = 10_000
 #: Strings that are no secrets: placeholders, version-4 UUIDs and repeated characters.
 ALLOWED = [r"(?i)example|placeholder|changeme|xxxx", r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$", r"^(.)\1+$"]
 
@@ -64,6 +78,31 @@ def window_entropy(value: Column, alphabet: str) -> Column:
     return F.aggregate(moves, start, step, lambda s: (most - s["least"]) / WINDOW)
 
 
+def made_of_words(value: Column) -> Column:
+    """Whether neighbouring letters are common pairs far more often than in random text."""
+    pairs = "|".join(f"{a}[{''.join(p[1] for p in PAIRS if p[0] == a)}]" for a in sorted({p[0] for p in PAIRS}))
+    common, letters = F.regexp_count(value, F.lit(f"(?i)(?={pairs})")), F.regexp_count(value, F.lit("(?i)(?=[a-z]{2})"))
+    far = common - CHANCE * letters >= DEVIATIONS * F.sqrt(CHANCE * (1 - CHANCE) * letters)
+    return (letters > 0) & far & (common >= SHARE * (F.char_length(value) - 1))
+
+
+def looks_random(value: Column) -> Column:
+    """Whether some window is as mixed as random text of a character class, and the string isn't made of words."""
+    random, kinds = F.lit(False), F.size(F.array_distinct(F.split(value, "")))
+    for alphabet, (least, letters, otherwise) in CLASSES.items():
+        # A window of few different characters, or none long enough within the class, can't pass and needs no counting.
+        able = (kinds >= math.ceil(2**least)) & value.rlike(f"[{alphabet.replace('-', '')}{'-' * ('-' in alphabet)}]{{{WINDOW}}}")
+        limit = F.when(value.rlike(letters), least).otherwise(otherwise)
+        random |= F.when(able, window_entropy(value, alphabet) >= limit).otherwise(F.lit(False))
+    return ~made_of_words(value) & random
+
+
+def any_piece(value: Column, test) -> Column:
+    """Whether a test holds for a piece of a string; pieces overlap by a window, and the first that passes ends the search."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length(value) - WINDOW + 1), F.lit(PIECE))
+    return F.exists(starts, lambda at: test(F.substring(value, at, F.lit(PIECE + WINDOW - 1))))
+
+
 def find_secrets(docs: DataFrame, allowed: list[str] | None = None) -> DataFrame:
     """Secrets of every whole text of docs (doc_id, text; a null text is empty, other columns are ignored).
 
@@ -71,21 +110,22 @@ def find_secrets(docs: DataFrame, allowed: list[str] | None = None) -> DataFrame
     base. Base kinds are assign (a credential's name and a value of 6
     characters or more), access (access key ids) and hex (24 digits or more).
     Other strings count as entropy where a window is as mixed as random text,
-    they hold a digit or a small letter between capitals, no allow-list pattern
-    matches and no base span overlaps.
+    they hold a digit, a small letter between capitals or capitals alone but
+    aren't made of words, no allow-list pattern matches and no base span overlaps. doc_id must be unique.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = stored(located(docs, PATTERNS), "secrets")
     long_enough = (F.col("kind") != "assign") | (F.char_length(F.regexp_replace("value", f"^{_NAME}", "")) >= 6)
     base = found.filter((F.col("kind") != "entropy") & long_enough).withColumn("base", F.lit(True))
     unwordly = F.col("value").rlike(UNWORDLY)
-    random = F.lit(False)
-    for alphabet, (least, letters, otherwise) in CLASSES.items():
-        random |= window_entropy(F.col("value"), alphabet) >= F.when(F.col("value").rlike(letters), least).otherwise(otherwise)
-    known = F.lit(False)
-    for pattern in ALLOWED if allowed is None else allowed:
-        known |= F.col("value").rlike(pattern)
-    other = found.filter((F.col("kind") == "entropy") & unwordly).filter(~known).filter(random)
+
+    def secret(piece: Column) -> Column:
+        known = F.lit(False)
+        for pattern in ALLOWED if allowed is None else allowed:
+            known |= piece.rlike(pattern)
+        return ~known & looks_random(piece)
+
+    other = found.filter((F.col("kind") == "entropy") & unwordly).filter(any_piece(F.col("value"), secret))
     free = overlapped(other, base).filter("taken is null").drop("taken").withColumn("base", F.lit(False))
     return base.unionByName(free).drop("before", "after")
 
