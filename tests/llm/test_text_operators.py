@@ -257,9 +257,24 @@ def test_languages_on_held_out_documents(spark, data_dir):
     assert [r.lang_pred for r in sorted(odd)] == ["und", "und", "en"]
 
 
+def test_rare_language_changes_no_other(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    train, test = docs.filter("doc_id % 4 != 2"), docs.filter("doc_id % 4 = 2 and lang is not null and text is not null")
+    # Two languages made up for the test: one has a single short text, the other a paragraph in another alphabet.
+    rare = spark.createDataFrame([(10_001, "zaqwuxojk", "aa"), (10_002, "добрый день как дела " * 9, "bb")], "doc_id long, text string, lang string")
+    before, after = language.learn_languages(train), language.learn_languages(train.unionByName(rare))
+    assert {k: after[k] for k in before} == before and set(after) - set(before) == {"aa", "bb"}
+    found = language.identify_languages(test, after).join(test.select("doc_id", "lang"), "doc_id").collect()
+    right = sum(r.lang_pred == r.lang for r in found)
+    assert right >= 0.97 * len(found), right / len(found)
+    own = language.identify_languages(table(spark, ["как день", "zaqwuxojk"]), after).collect()
+    assert [r.lang_pred for r in sorted(own)] == ["bb", "aa"]
+
+
 def test_cross_parsing_counts_longest_phrases():
     automaton = language.SuffixAutomaton("abcbcab")
-    assert [automaton.phrases(t) for t in ("abcbcab", "cabc", "xx", "bcbcabab", "")] == [1, 2, 2, 2, 0]
+    # A phrase names one of eight places; the two letters x are new besides.
+    assert [automaton.bits(t) for t in ("abcbcab", "cabc", "xx", "bcbcabab", "")] == [3, 6, 6 + 2 * language.NEW_LETTER, 6, 0]
 
 
 def test_leaks_found_whole_and_reordered(spark):
