@@ -191,6 +191,39 @@ def aircraft_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries(flights_table(spark, tables_dir))
 
 
+def airborne_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest number of flights in the air at once on each day, and when."""
+    from contrail.operators import traffic
+
+    return traffic.airborne_peaks(flights_table(spark, tables_dir))
+
+
+def unknown_airports_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs with an unknown airport, filled from the same aircraft's previous and next legs."""
+    from contrail.operators.airports import fill_unknown_airports
+
+    return fill_unknown_airports(flights_table(spark, tables_dir))
+
+
+def daily_summary_upkeep(
+    spark: SparkSession,
+    tables_dir: str,
+    store: FlightStore | None = None,
+    first_as_of: dt.datetime = DEFAULT_AS_OF,
+    as_of: dt.datetime = dt.datetime(2024, 2, 2),
+) -> DataFrame:
+    """A summary of each day, then of those days again that gained rows by loading the
+    landed objects; the stamps tell which ones."""
+    from contrail.plans.daily import daily_summaries, refresh_days
+    from contrail.plans.ingest import load_landed
+
+    store = store or adopt_tables(spark, tables_dir)
+    refresh_days(store, first_as_of)
+    load_landed(spark, store, lines_table(spark, tables_dir), as_of)
+    refresh_days(store, as_of)
+    return daily_summaries(store)
+
+
 def flights_deduplicate(
     spark: SparkSession, tables_dir: str, store: FlightStore | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:

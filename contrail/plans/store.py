@@ -72,6 +72,7 @@ SUMMARY_DESTINATIONS_SCHEMA = T.StructType(
     [T.StructField("destination", T.StringType()), T.StructField("flights", T.LongType())]
 )
 SUMMARY_TRANSPONDERS_SCHEMA = T.StructType([T.StructField("icao", T.StringType())])
+DAILY_SUMMARY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), *METRICS_SCHEMA.fields[1:]])
 
 TABLE_SCHEMAS = {
     "flights": FLIGHTS_SCHEMA,
@@ -82,6 +83,7 @@ TABLE_SCHEMAS = {
     "summary_totals": SUMMARY_TOTALS_SCHEMA,
     "summary_destinations": SUMMARY_DESTINATIONS_SCHEMA,
     "summary_transponders": SUMMARY_TRANSPONDERS_SCHEMA,
+    "daily_summary": DAILY_SUMMARY_SCHEMA,
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from contrail import jobs
-from contrail.operators import itineraries, records, summary
+from contrail.operators import airports, itineraries, records, summary, traffic
 from contrail.plans import cleaning, failures
 from contrail.sources import notifications
 
@@ -22,6 +22,8 @@ CASES = [
     (jobs.notification_records_all, notifications.NOTIFICATION_RECORDS_SQL, ["object_events"]),
     (jobs.load_failure_causes, failures.FAILURE_CAUSES_SQL, ["object_events", "flight_lines"]),
     (jobs.aircraft_itineraries, itineraries.ITINERARIES_SQL, ["flights"]),
+    (jobs.airborne_peaks, traffic.AIRBORNE_PEAKS_SQL, ["flights"]),
+    (jobs.unknown_airports_fill, airports.FILLED_AIRPORTS_SQL, ["flights"]),
     (jobs.flights_deduplicate, cleaning.FLIGHT_COPIES_SQL, ["flights"]),
 ]
 
