@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,7 +118,11 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Results of a sorted partition; its first and last text go on as they are (place 1 and 2)."""
+    """Results of a sorted partition; its first and last text go on as they are.
+
+    Their places are 1 and 2 more than twice the partition's number; those of results are 0.
+    """
+    border = 2 * TaskContext.get().partitionId()
     held: list[tuple[int, str]] = []
     before: list[np.ndarray] = []
     size, first = 0, None
@@ -133,25 +138,16 @@ def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held:
         before += fingerprints([t for _, t in held[len(before) :]])
         rows = _compared(held, before)
-        rows += [(d, None, None, None, None, None, None, t, place) for (d, t), place in ((first, 1), (held[-1], 2))]
+        rows += [(d, None, None, None, None, None, None, t, place) for (d, t), place in ((first, border + 1), (held[-1], border + 2))]
         yield _batch(rows)
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Results of each partition's last text, from the borders of all partitions in order."""
-    start = last = None
+    """Results of the last text of each partition, beside the first one of the next partition."""
     for batch in batches:
-        for doc_id, text, place in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "place")), strict=True):
-            if place == 2:
-                last = doc_id, text
-                continue
-            start = start or (doc_id, text)
-            if last:
-                pair = [last, (doc_id, text)]
-                yield _batch(_compared(pair, fingerprints([t for _, t in pair])))
-    if last:
-        pair = [last, start]
-        yield _batch(_compared(pair, fingerprints([t for _, t in pair])))
+        for doc_id, text, next_id, after in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "next_id", "after")), strict=True):
+            pair = [(doc_id, text), (next_id, after)]
+            yield _batch(_compared(pair, fingerprints([t for _, t in pair])))
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
@@ -166,8 +162,12 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     ship_code()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = stored(docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(_in_order, _RESULT), "fingerprints")
-    # Two texts of each partition meet here.
-    borders = rows.filter("place > 0").select("doc_id", "text", "place").coalesce(1).sortWithinPartitions("doc_id", "place")
-    out = rows.filter("place = 0").unionByName(borders.mapInArrow(_across, _RESULT))
+    # Only the numbers of partitions are put in order here; the texts at their borders meet in a join.
+    borders = rows.filter("place > 0").select("doc_id", "text", "place")
+    parts = sorted((r.place - 1) // 2 for r in borders.filter("place % 2 = 1").select("place").collect())
+    meets = docs.sparkSession.createDataFrame([(2 * a + 2, 2 * b + 1) for a, b in zip(parts, parts[1:] + parts[:1], strict=True)], "place int, next int")
+    firsts = borders.select(F.col("doc_id").alias("next_id"), F.col("text").alias("after"), F.col("place").alias("next"))
+    pairs = borders.join(F.broadcast(meets), "place").join(firsts, "next").select("doc_id", "text", "next_id", "after")
+    out = rows.filter("place = 0").unionByName(pairs.mapInArrow(_across, _RESULT))
     text = {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")}
     return out.withColumns(text).drop("text", "place")
