@@ -51,10 +51,10 @@ def _committed_rows_sql(store: FlightStore, name: str, schema: T.StructType) ->
     """The committed rows of a store table; of flight_metrics, its newest version."""
     columns = ", ".join(f"CAST(t.`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
     commits = f"parquet.`{store.path('commits')}`"
-    rows = f"SELECT {columns} FROM parquet.`{store.path(name)}` t"
+    source = f"{columns} FROM parquet.`{store.path(name)}` t"
     if name == "flight_metrics":
-        return f"{rows} WHERE struct(t.{BATCH}, t.{ATTEMPT}) = (SELECT max(struct({BATCH}, {ATTEMPT})) FROM {commits})"
-    return f"{rows} LEFT SEMI JOIN {commits} c ON t.{BATCH} = c.{BATCH} AND t.{ATTEMPT} = c.{ATTEMPT}"
+        return f"SELECT {source} WHERE struct(t.{BATCH}, t.{ATTEMPT}) = (SELECT max(struct({BATCH}, {ATTEMPT})) FROM {commits})"
+    return f"SELECT /*+ BROADCAST(c) */ {source} LEFT SEMI JOIN {commits} c ON t.{BATCH} = c.{BATCH} AND t.{ATTEMPT} = c.{ATTEMPT}"
 
 
 def register_tables(spark: SparkSession, store: FlightStore, database: str) -> None:

@@ -222,12 +222,16 @@ class FlightStore:
         return self.spark.read.parquet(self.path(table, batch, attempt))
 
     def _visible(self, rows: DataFrame, through: int | None = None) -> DataFrame:
-        """Rows of committed attempts, plus this writer's attempt of ``through``."""
+        """Rows of committed attempts, plus this writer's attempt of ``through``.
+
+        The pairs are broadcast: they are few, and sorting the rows by them
+        would bring each batch whole into one task.
+        """
         pairs = self.committed_pairs()
         if through is not None:
             own = self.spark.createDataFrame([(through, self.attempt(through))], "batch long, attempt string")
             pairs = pairs.where(F.col(BATCH) < through).unionByName(own)
-        return rows.join(pairs, KEYS, "left_semi")
+        return rows.join(F.broadcast(pairs), KEYS, "left_semi")
 
     def flights(self, through: int | None = None) -> DataFrame:
         """Flights rows, 16 columns: the committed ones, or those up to ``through``

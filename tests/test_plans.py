@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contrail import jobs
 from contrail.operators import records, summary
+from contrail.plans.store import FlightStore
 
 
 def _plan(df) -> str:
@@ -43,3 +44,13 @@ def test_eligibility_filter_reaches_the_scan(spark, data_dir):
     lines = jobs.lines_table(spark, f"{data_dir}/sf0.01")
     plan = _plan(records.judged_lines(lines.where(records.is_eligible(lines["uri"]))))
     assert "PushedFilters: [IsNotNull(uri), StringEndsWith(uri,.csv)]" in plan
+
+
+def test_rows_of_a_batch_are_not_sorted_into_one_task(spark, data_dir, scratch):
+    store = FlightStore(spark, scratch)
+    store.seed(jobs.flights_table(spark, f"{data_dir}/sf0.001"), jobs.metrics_table(spark, f"{data_dir}/sf0.001"))
+    batch = store.begin()
+    store.write_flights(batch, store.flights())
+    for rows in (store.flights(), store.flights(through=batch)):
+        plan = _plan(rows)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
