@@ -7,7 +7,9 @@ shorter suffix. Every distribution leans on that of the suffix below it, and a
 letter is scored in the longest kept context. The tree learns from each distinct
 word once, since it has to spell words never seen. Words seen in training have
 their share of all text too; the spelling counts as much as words seen only once
-make up of that text. Beside it stands the plain score of
+make up of that text. Before that, the tree looks at the words ahead: after a
+kept context of one or two words, the next word's chance comes from what followed
+them in training (see word_contexts). Beside it stands the plain score of
 the words' own frequencies. Both use exact counts over all training text.
 """
 
@@ -18,11 +20,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.common import distinct, mix, slices, split_words, stored
+from contrail.llm.word_contexts import WordContexts, common_runs, kept_word_contexts
 from contrail.session import ship_code
 
 #: Least share of all letters a context must precede: at most 1/LEAST_SHARE contexts of each length.
@@ -225,6 +229,7 @@ class LanguageModel:
     words: DataFrame  # hash, n of every training word
     common: tuple[np.ndarray, np.ndarray]  # hashes in order, and counts, of common words
     contexts: dict[str, dict[str, int]]
+    word_contexts: WordContexts
     texts: int
     tokens: int
     kinds: int
@@ -250,7 +255,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     )
     texts = docs.count()
     kinds, running, singles = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
-    common = words.filter(F.col("n") >= max(1.0, COMMON_WORD * running)).select("hash", "n").toPandas().sort_values("hash")
+    common = words.filter(F.col("n") >= max(1.0, COMMON_WORD * running)).select("hash", "n").toArrow().to_pandas().sort_values("hash")
 
     counts: dict[str, dict[str, int]] = {}
     least, parents = 1.0, None
@@ -267,14 +272,15 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         found = {r.context: r.next for r in following.filter((F.col("total") >= least) | (F.col("context") == "")).collect()}
         counts.update(found)
         parents = [c for c in found if len(c) == high]
+    following_words = kept_word_contexts(common_runs(docs, running, COMMON_WORD), pd.Series(common["n"].to_numpy(), common["hash"]), running, LEAST_DIVERGENCE)
     return LanguageModel(
-        words.select("hash", "n"), (common["hash"].to_numpy(), common["n"].to_numpy()), kept_contexts(counts), texts, running + texts, kinds + (texts > 0), singles,
+        words.select("hash", "n"), (common["hash"].to_numpy(), common["n"].to_numpy()), kept_contexts(counts), following_words, texts, running + texts, kinds + (texts > 0), singles,
     )
 
 
 def _scores(model: LanguageModel):
     hashes, counts = model.common
-    contexts, texts, tokens = model.contexts, model.texts, model.tokens
+    contexts, word_contexts, texts, tokens = model.contexts, model.word_contexts, model.texts, model.tokens
     common_share, end_share = model.log_share(counts), float(model.log_share(texts))
     news = model.news
     common_part = (1 - news) * counts / max(1, tokens)
@@ -297,9 +303,11 @@ def _scores(model: LanguageModel):
                     is_common = hashes[at] == key if len(hashes) else np.zeros(len(key), bool)
                     share = np.where(is_common, common_share[at], 0.0) if len(hashes) else np.zeros(len(key))
                     part_of = np.where(is_common, common_part[at], 0.0) if len(hashes) else np.zeros(len(key))
-                    mixed = np.where(is_common, np.log10(part_of + news * 10**by_letter), 0.0)
-                    for out, values in ((score, mixed), (base, share), (known, is_common)):
-                        sums = np.append(0, np.cumsum(values[codes]))
+                    # Of the other words, only what their contexts leave them.
+                    chance, end = word_contexts.apply(words, np.where(is_common, part_of + news * 10**by_letter, 1.0)[codes])
+                    score += np.log10(end)
+                    for out, values in ((score, np.log10(chance)), (base, share[codes]), (known, is_common[codes])):
+                        sums = np.append(0, np.cumsum(values))
                         out += (sums[words.bounds[1:]] - sums[words.bounds[:-1]]).astype(out.dtype)
                     # The others' counts come from a join.
                     others = np.flatnonzero(~is_common[codes])

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from contrail.llm import decontamination, fingerprints, jobs, language, language_model, near_duplicates, personal_data, pieces, quotations, secrets, toxicity
+from contrail.llm import decontamination, fingerprints, jobs, language, language_model, near_duplicates, personal_data, pieces, quotations, secrets, toxicity, word_contexts
 
 WORDS = "the of and river stone garden winter letter under silver morning paper window quiet summer table".split()
 ODD = [None, "", "  \n\t ", "one", "two words", "é𝒳 ß\n\nx", "a" * 30_000, "word " * 5_000, "same text again and again here", "same text again and again here"]
@@ -146,6 +146,21 @@ def test_language_model_counts_are_exact(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_word_order_changes_a_score(spark):
+    train = ["new york is far and the old town is near"] * 40 + [" ".join(prose(s, 60)) for s in range(30)]
+    model = language_model.fit_language_model(table(spark, train))
+    first, other = language_model.score_texts(table(spark, ["the old town is far", "far town the is old"]), model).orderBy("doc_id").collect()
+    assert first.base_score == pytest.approx(other.base_score) and first.score > other.score + 2
+
+
+def test_common_runs_are_counted_exactly(spark):
+    texts = [*ODD, *(" ".join(prose(s % 9, 40)) for s in range(40))]
+    words = [split(t) for t in texts]
+    counts = Counter(tuple(w[i : i + k]) for w in words for k in (2, 3) for i in range(len(w) - k + 1))
+    runs = word_contexts.common_runs(table(spark, texts).repartition(7), sum(map(len, words)), 3e-6)
+    assert sorted(runs["n"]) == sorted(n for n in counts.values() if n >= word_contexts.LEAST_COUNT)
+
+
 def test_suffix_tree_is_a_distribution():
     tree = language_model.SuffixTree({"": {"a": 5, "b": 3, " ": 2}, "a": {"b": 4, " ": 1}, "ba": {"a": 9}})
     for context in ("", "a", "ba", "bab"):
