@@ -1,8 +1,10 @@
 """Contexts of whole words: which words follow a common run of one or two words.
 
-A run is counted if it makes up a least share of all text. One that does so in
-all text does so in some part of it too, so a first pass names the runs common
-in any part, and a second counts exactly those. A context is kept if its next
+A run is counted if it makes up a least share of all text. A first pass names the
+runs that come near this share in some part of the text, with how far they go
+beyond. Those whose parts add up to too little cannot reach it in all text; a
+second pass counts the others exactly. Their number stays bounded however many
+parts there are. A context is kept if its next
 words differ clearly from those of its shorter suffix. What its counts leave
 over goes to the suffix, so the chances after every context sum to one.
 """
@@ -26,8 +28,10 @@ LONGEST = 2
 LEAST_COUNT = 4
 #: Taken off every count for next words not counted.
 DISCOUNT = 0.75
-#: Words whose runs are counted together by the first pass.
-_PART = 1 << 22
+#: Least number of words whose runs are counted together by the first pass; up to twice as many are.
+_PART = 1 << 21
+#: Part of the least share from which the first pass names a run.
+_NEAR_SHARE = 0.75
 _FACTOR = np.uint64(0x8CB92BA72F3D8DD7)
 _NEAR_BITS = np.uint64(42)
 
@@ -74,22 +78,23 @@ def word_runs(words: Words) -> list[np.ndarray]:
 
 
 def _common_in_parts(rate: float):
-    """Name the runs that make up the rate in some part of the text, with their contexts and shorter suffixes."""
+    """Name the runs that make up the rate in some part of the text, with their contexts, shorter suffixes and occurrences beyond the rate."""
 
     def found(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         runs = [np.concatenate(r) for r in zip(*held, strict=True)]
         for size in range(1, LONGEST + 1):
             ordered = np.sort(runs[size])
             starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-            often = ordered[starts[np.diff(starts, append=len(ordered)) >= rate * len(ordered)]]
-            often = often[often != 0]
+            beyond = np.diff(starts, append=len(ordered)) - rate * len(ordered)
+            named = (beyond >= 0) & (ordered[starts] != 0)
+            often, beyond = ordered[starts[named]], beyond[named]
             if not len(often):
                 continue
             at, place = Table(often, often, 0).places(runs[size])
             one = np.zeros(len(often), np.int64)
             one[place] = at
             columns = often, runs[size - 1][one - 1], runs[size - 1][one], runs[0][one]
-            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["run", "context", "shorter", "word"])
+            yield pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(beyond)], ["run", "context", "shorter", "word", "beyond"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -99,9 +104,12 @@ def _common_in_parts(rate: float):
                 if len(words.hash):
                     held.append(word_runs(words))
                     n += len(words.hash)
-                if n >= _PART:
-                    yield from found(held)
-                    held, n = [], 0
+                if n >= 2 * _PART:
+                    # Half stays for the last part: in a few words, every run is common.
+                    half = (len(held) + 1) // 2
+                    yield from found(held[:half])
+                    held = held[half:]
+                    n = sum(len(runs[0]) for runs in held)
         if held:
             yield from found(held)
 
@@ -123,14 +131,20 @@ def _counted(named: np.ndarray):
     return run
 
 
+def _near_common(docs: DataFrame, words: int, least: float) -> DataFrame:
+    """Every run that occurs at least so often in all text, and few others."""
+    # Parts of many words name few runs.
+    parts = docs.coalesce(max(1, words // _PART))
+    named = parts.mapInArrow(_common_in_parts(_NEAR_SHARE * least / max(1, words)), "run long, context long, shorter long, word long, beyond double")
+    named = named.groupBy("run").agg(*[F.min(c).alias(c) for c in ("context", "shorter", "word")], F.sum("beyond").alias("beyond"))
+    # Parts that don't name a run hold less of it than the rate, so they take nothing off this sum. The last factor keeps rounding from losing a run.
+    return named.filter(F.col("beyond") >= (1 - _NEAR_SHARE) * least * (1 - 1e-6)).drop("beyond")
+
+
 def common_runs(docs: DataFrame, words: int, share: float) -> pd.DataFrame:
     """Exact counts of all runs of two and more words that make up the share of all words: run, context, shorter, word, n."""
     least = max(LEAST_COUNT, share * words)
-    # Parts of many words name few runs.
-    parts = docs.coalesce(max(1, 2 * words // _PART))
-    rate = least / max(1, words) * (1 - 1e-9)  # so that rounding loses no run
-    named = parts.mapInArrow(_common_in_parts(rate), "run long, context long, shorter long, word long")
-    named = stored(named.groupBy("run").agg(*[F.min(c).alias(c) for c in ("context", "shorter", "word")]), "runs")
+    named = stored(_near_common(docs, words, least), "runs")
     hashes = named.select("run").toArrow().column("run").to_numpy().view(np.uint64)
     counts = docs.mapInArrow(_counted(hashes), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     return named.join(counts.filter(F.col("n") >= least), "run").toArrow().to_pandas()

@@ -161,6 +161,15 @@ def test_common_runs_are_counted_exactly(spark):
     assert sorted(runs["n"]) == sorted(n for n in counts.values() if n >= word_contexts.LEAST_COUNT)
 
 
+def test_runs_common_in_one_part_only_are_not_counted_everywhere(spark, monkeypatch):
+    named, counted = [], word_contexts._counted
+    monkeypatch.setattr(word_contexts, "_counted", lambda hashes: named.append(len(hashes)) or counted(hashes))
+    monkeypatch.setattr(word_contexts, "_PART", 100)
+    texts = [f"in the end a{i} b{i} " * 40 for i in range(40)]
+    runs = word_contexts.common_runs(table(spark, texts).repartition(40), 40 * 200, 0.02)
+    assert (named, list(runs["n"])) == ([3], [1600] * 3)
+
+
 def test_suffix_tree_is_a_distribution():
     tree = language_model.SuffixTree({"": {"a": 5, "b": 3, " ": 2}, "a": {"b": 4, " ": 1}, "ba": {"a": 9}})
     for context in ("", "a", "ba", "bab"):
