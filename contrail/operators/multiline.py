@@ -33,22 +33,25 @@ def whole_records(lines: DataFrame, escape: str = DOUBLED, most_lines: int = MOS
     after_closed, after_open = (open_after(F.col("text"), opened, escape) for opened in (False, True))
     read = lines.select("uri", "line_no", "text", after_closed.alias("closed"), after_open.alias("opened"))
     turned = F.col("opened") != F.col("closed")
-    read = running(read, ["line_no"], {"turns": ("sum", (turned & F.col("closed")).cast("int"))}, by=["uri"])
+    read = running(read, ["line_no"], {"turns": ("sum", (turned & F.col("closed")).cast("int")), "place": ("sum", F.lit(1))}, by=["uri"])
     # Lines that set the state, and how often it had been turned by then; with doubled quotes there are none.
     fixed = F.when(~turned, F.struct("line_no", F.col("closed").cast("int").alias("state"), "turns"))
     read = running(read, ["line_no"], {"last": ("max", fixed)}, by=["uri"])
     ends_open = (F.coalesce(F.col("last.state"), F.lit(0)) + F.col("turns") - F.coalesce(F.col("last.turns"), F.lit(0))) % 2 == 1
     # A record ends with each line that leaves no quote open.
-    read = running(read.select("uri", "line_no", "text", ends_open.alias("ends_open")), ["line_no"], {"ended": ("sum", (~F.col("ends_open")).cast("int"))}, by=["uri"])
-    read = read.withColumn("record", F.col("ended") + F.col("ends_open").cast("int"))
+    ended = {"ended": ("sum", (~F.col("ends_open")).cast("int")), "last_end": ("max", F.when(~F.col("ends_open"), F.col("place")))}
+    read = running(read.select("uri", "line_no", "text", "place", ends_open.alias("ends_open")), ["line_no"], ended, by=["uri"], itself=False)
+    read = read.select(
+        "uri", "line_no", "text", "ends_open", (F.coalesce("ended", F.lit(0)) + 1).alias("record"),
+        (F.col("place") - F.coalesce("last_end", F.lit(0))).alias("part"),
+    )
 
-    spans = read.groupBy("uri", "record").agg(F.count("*").alias("n"), F.min("ends_open").alias("unclosed")).filter("n > 1 or unclosed")
-    marked = read.join(spans, ["uri", "record"], "left")
-    single = marked.filter("n is null").select("uri", F.col("record").alias("line_no"), "text")
-    sound = (F.col("n") <= most_lines) & ~F.col("unclosed")
-    joined = (
-        marked.filter(sound).groupBy("uri", "record").agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
-        .select("uri", F.col("record").alias("line_no"), F.array_join("parts.text", "\n").alias("text"))
+    # Most records are one line, and need no grouping. Of the others, one line too many is enough to tell.
+    whole = (F.col("part") == 1) & ~F.col("ends_open")
+    single = read.filter(whole).select("uri", F.col("record").alias("line_no"), "text")
+    grouped = read.filter(~whole & (F.col("part") <= most_lines + 1)).groupBy("uri", "record").agg(
+        F.count("*").alias("n"), F.min("ends_open").alias("unclosed"), F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts")
     )
-    unreadable = spans.filter(~sound).select("uri", F.col("record").alias("line_no"), F.lit(UNREADABLE).alias("text"))
-    return single.unionByName(joined).unionByName(unreadable).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LINES_SCHEMA.fields])
+    sound = (F.col("n") <= most_lines) & ~F.col("unclosed")
+    joined = grouped.select("uri", F.col("record").alias("line_no"), F.when(sound, F.array_join("parts.text", "\n")).otherwise(UNREADABLE).alias("text"))
+    return single.unionByName(joined).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LINES_SCHEMA.fields])

@@ -19,11 +19,14 @@ _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINED = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F.greatest}
 
 
-def running(rows: DataFrame, order: list[str], totals: dict[str, tuple[str, Column]], by: list[str] | None = None) -> DataFrame:
+def running(
+    rows: DataFrame, order: list[str], totals: dict[str, tuple[str, Column]], by: list[str] | None = None, itself: bool = True
+) -> DataFrame:
     """Add a column for each of ``totals``: the sum, min or max over this row and all before it.
 
     ``order`` names columns that order the rows strictly. With ``by``, rows add
-    up within the group that those columns name; nulls are a group.
+    up within the group that those columns name; nulls are a group. Without
+    ``itself``, only the rows before this one count, and the first has nulls.
     """
     by = by or []
     spark, path = rows.sparkSession, fresh_path(rows.sparkSession, "ranges")
@@ -32,7 +35,7 @@ def running(rows: DataFrame, order: list[str], totals: dict[str, tuple[str, Colu
     ranged.write.parquet(path)
     placed = spark.read.schema(ranged.schema).parquet(path)
 
-    within = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow if itself else -1)
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ends = placed.groupBy("_range", *by).agg(*[_AGGREGATES[kind](f"_{name}").alias(name) for name, (kind, _) in totals.items()])
     carried = ends.select(

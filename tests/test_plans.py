@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from contrail import jobs
 from contrail.operators import records, summary
+from contrail.operators.multiline import whole_records
 from contrail.plans.store import FlightStore
 
 
@@ -54,3 +57,11 @@ def test_rows_of_a_batch_are_not_sorted_into_one_task(spark, data_dir, scratch):
     for rows in (store.flights(), store.flights(through=batch)):
         plan = _plan(rows)
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_records_of_one_line_are_not_grouped(spark, data_dir):
+    plan = _plan(whole_records(jobs.lines_table(spark, f"{data_dir}/sf0.001")))
+    grouped = re.findall(r"(\w*Aggregate)\(keys=\[uri#\d+, record#\d+", plan)
+    # Only the lines of longer records are brought together, in one partial and one final step.
+    assert grouped == ["ObjectHashAggregate"] * 2, plan
+    assert "SortMergeJoin" not in plan

@@ -27,3 +27,9 @@ def test_running_totals_equal_a_loop(spark, by):
         r = got[at]
         assert (r.key, r.value, r.total, r.least, tuple(r.most), r.row) == (key, value, sum(known) if known else None, min(known, default=None), most, len(group))
     assert len(got) == len(rows)
+
+
+def test_totals_can_leave_the_row_itself_out(spark):
+    df = spark.range(50).selectExpr("id % 2 AS key", "id").repartition(5)
+    got = {r.id: r.before for r in running(df, ["id"], {"before": ("sum", F.col("id"))}, ["key"], itself=False).collect()}
+    assert got == {i: sum(range(i % 2, i, 2)) if i > 1 else None for i in range(50)}
