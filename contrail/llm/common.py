@@ -29,6 +29,7 @@ _VALUE[_SPACE] = 0
 #: The same without ASCII punctuation, so that marks after a word leave its hash as it is.
 _PLAIN_VALUE = np.where([b < 128 and not chr(b).isalnum() for b in range(256)], np.uint64(0), _VALUE)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -79,12 +80,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def run_hashes(values: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Karp-Rabin hash of each run of values; a run lasts until the next one starts."""
-    lengths = np.diff(start, append=len(values))
-    powers = np.full(int(lengths.max()), _STEP)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    place = np.arange(start[0], len(values)) - np.repeat(start, lengths)
-    return mix(np.add.reduceat(values[start[0] :] * powers[place], start - start[0]))
+
+    def powers(step: np.uint64) -> np.ndarray:
+        out = np.full(len(values) - start[0], step, np.uint64)
+        out[0] = 1
+        return np.multiply.accumulate(out, out=out)
+
+    # Weights count from the first run on; the step's inverse takes each run back to its own start.
+    weighted = powers(_STEP)
+    weighted *= values[start[0] :]
+    sums = np.add.reduceat(weighted, start - start[0])
+    del weighted
+    return mix(sums * powers(_STEP_BACK)[start - start[0]])
 
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -156,7 +156,7 @@ class SuffixTree:
                 if (to := number.get(state + c)) is not None:
                     self.after[i, j] = to
         with np.errstate(divide="ignore"):
-            self.log_chance = np.log10(chances)
+            self.log_chance = np.log10(chances, out=chances)
         self.start = number.get(" ", 0)
 
     def score_all(self, words: list[str]) -> np.ndarray:

@@ -11,6 +11,7 @@ over goes to the suffix, so the chances after every context sum to one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -65,51 +66,68 @@ class Table:
         return {k: v for k, v in self.__dict__.items() if k != "near"}
 
 
-def word_runs(words: Words) -> list[np.ndarray]:
-    """Hashes of the runs of 1, 2 and more words that end at each word; 0 where the text begins too late."""
-    place = np.arange(len(words.hash)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
-    runs = [words.hash]
-    for size in range(1, LONGEST + 1):
-        run = np.zeros_like(words.hash)
-        run[1:] = mix(runs[-1][:-1] * _FACTOR + words.hash[1:])
+def word_runs(hashes: np.ndarray, bounds: np.ndarray, longest: int = LONGEST) -> list[np.ndarray]:
+    """Hashes of the runs of 1, 2 and more words that end at each word, longest words before it at most; 0 where the text begins too late."""
+    place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    runs = [hashes]
+    for size in range(1, longest + 1):
+        run = np.zeros_like(hashes)
+        run[1:] = mix(runs[-1][:-1] * _FACTOR + hashes[1:])
         run[place < size] = 0
         runs.append(run)
     return runs
 
 
+def _often(held: list[tuple[np.ndarray, np.ndarray]], size: int, rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of one size that make up the rate of the held words, in order, and their occurrences beyond it."""
+    ordered = np.empty(sum(len(hashes) for hashes, _ in held), np.uint64)
+    filled = 0
+    for hashes, bounds in held:
+        ordered[filled : filled + len(hashes)] = word_runs(hashes, bounds, size)[size]
+        filled += len(hashes)
+    ordered.sort()
+    # A run that occurs so often is still there so many places after its first one.
+    least = max(1, math.ceil(rate * len(ordered)))
+    early = ordered[: max(0, len(ordered) - least + 1)]
+    named = (early == ordered[least - 1 :]) & (early != 0)
+    named[1:] &= early[1:] != early[:-1]
+    starts = np.flatnonzero(named)
+    often = ordered[starts]
+    return often, np.searchsorted(ordered, often, "right") - starts - rate * len(ordered)
+
+
 def _common_in_parts(rate: float):
     """Name the runs that make up the rate in some part of the text, with their contexts, shorter suffixes and occurrences beyond the rate."""
 
-    def found(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        runs = [np.concatenate(r) for r in zip(*held, strict=True)]
+    def found(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for size in range(1, LONGEST + 1):
-            ordered = np.sort(runs[size])
-            starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-            beyond = np.diff(starts, append=len(ordered)) - rate * len(ordered)
-            named = (beyond >= 0) & (ordered[starts] != 0)
-            often, beyond = ordered[starts[named]], beyond[named]
+            often, beyond = _often(held, size, rate)
             if not len(often):
                 continue
-            at, place = Table(often, often, 0).places(runs[size])
-            one = np.zeros(len(often), np.int64)
-            one[place] = at
-            columns = often, runs[size - 1][one - 1], runs[size - 1][one], runs[0][one]
+            table = Table(often, often, 0)
+            context, shorter, word = np.zeros((3, len(often)), np.uint64)
+            for hashes, bounds in held:
+                runs = word_runs(hashes, bounds, size)
+                at, place = table.places(runs[size])
+                context[place], shorter[place], word[place] = runs[size - 1][at - 1], runs[size - 1][at], hashes[at]
+            columns = often, context, shorter, word
             yield pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(beyond)], ["run", "context", "shorter", "word", "beyond"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Only the words' own hashes are held; those of runs are made again when needed, as they take several times the memory.
         held, n = [], 0
         for batch in batches:
             for part in slices(batch):
                 words = split_words(part.column("text"))
                 if len(words.hash):
-                    held.append(word_runs(words))
+                    held.append((words.hash, words.bounds))
                     n += len(words.hash)
                 if n >= 2 * _PART:
                     # Half stays for the last part: in a few words, every run is common.
                     half = (len(held) + 1) // 2
                     yield from found(held[:half])
                     held = held[half:]
-                    n = sum(len(runs[0]) for runs in held)
+                    n = sum(len(hashes) for hashes, _ in held)
         if held:
             yield from found(held)
 
@@ -123,7 +141,7 @@ def _counted(named: np.ndarray):
             for part in slices(batch):
                 words = split_words(part.column("text"))
                 if len(words.hash):
-                    for runs in word_runs(words)[1:]:
+                    for runs in word_runs(words.hash, words.bounds)[1:]:
                         counts += np.bincount(table.places(runs)[1], minlength=len(named))
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(table.keys[seen].view(np.int64)), pa.array(counts[seen])], ["run", "n"])
@@ -159,7 +177,7 @@ class WordContexts:
 
     def apply(self, words: Words, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Chances of all words in their contexts, from those without, and the part left for the end of each text."""
-        runs, ends = word_runs(words), np.ones(len(words.bounds) - 1)
+        runs, ends = word_runs(words.hash, words.bounds), np.ones(len(words.bounds) - 1)
         some = np.flatnonzero(np.diff(words.bounds))
         if not len(self.left.keys):
             return chance, ends

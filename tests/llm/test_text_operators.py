@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -170,6 +171,18 @@ def test_runs_common_in_one_part_only_are_not_counted_everywhere(spark, monkeypa
     assert (named, list(runs["n"])) == ([3], [1600] * 3)
 
 
+def test_naming_common_runs_takes_little_memory_for_each_word():
+    text, copies = " ".join(random.Random(5).choices([f"w{i}" for i in range(3000)], k=100_000)), 42
+    batches = [pa.RecordBatch.from_pydict({"text": [text]})] * copies
+    tracemalloc.start()
+    try:
+        named = sum(b.num_rows for b in word_contexts._common_in_parts(2e-6)(iter(batches)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert named > 100_000 and peak < 36 * copies * 100_000
+
+
 def test_suffix_tree_is_a_distribution():
     tree = language_model.SuffixTree({"": {"a": 5, "b": 3, " ": 2}, "a": {"b": 4, " ": 1}, "ba": {"a": 9}})
     for context in ("", "a", "ba", "bab"):
